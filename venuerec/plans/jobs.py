@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from venuerec.operators import aspects
 from venuerec.operators import collaborative as cf
 from venuerec.operators import curation
 from venuerec.sources import files
-from venuerec.sources.tables import (CURATED_REVIEW_SCHEMA, RECOMMENDATION_CSV_SCHEMA,
-                                     REVIEW_SCHEMA)
+from venuerec.sources.tables import (CURATED_REVIEW_SCHEMA, PROFILE_CSV_SCHEMA,
+                                     RECOMMENDATION_CSV_SCHEMA, REVIEW_SCHEMA)
 
 RECOMMENDATION_OUTPUT_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -69,3 +70,10 @@ def restaurant_recommendations_job(spark: SparkSession, business: DataFrame, rev
     restaurants = curate_restaurants_job(spark, business, f"{out}/restaurants")
     reviews = curate_restaurant_reviews_job(spark, business, review, f"{out}/restaurant_reviews")
     return recommend_job(spark, reviews, restaurants, k, f"{out}/recommendations")
+
+
+def aspect_profiles_job(spark: SparkSession, review: DataFrame, lexicon: dict[str, DataFrame],
+                        out: str) -> DataFrame:
+    """Score review text and write business profiles as headerless CSV (overwriting)."""
+    files.write_csv(aspects.aspect_profiles(review, lexicon), out)
+    return files.read_csv_typed(spark, out, PROFILE_CSV_SCHEMA)

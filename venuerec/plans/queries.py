@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from venuerec.operators import aspects
 from venuerec.operators import collaborative as cf
 from venuerec.operators import curation
+from venuerec.operators import lexicon as lx
 from venuerec.operators.ranking import dense_row_ids
 from venuerec.plans import jobs
 from venuerec.session import new_run_dir
-from venuerec.sources.tables import load
+from venuerec.sources.tables import load, load_lexicon
 
 RECOMMENDATIONS_PER_USER = 8
 
@@ -127,3 +129,68 @@ def recommendation_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = cf.recommend_top_k_home(_review(spark, data_dir), _business(spark, data_dir),
                                    RECOMMENDATIONS_PER_USER)
     return jobs.hand_off_recommendations(spark, recs, out)
+
+
+# ------------------------------------------------------------ text, lexicon
+
+def _lexicon(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return load_lexicon(spark, data_dir)
+
+
+def review_letter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aspects.review_letter_tokens(_review(spark, data_dir))
+
+
+def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aspects.review_tokens(_review(spark, data_dir))
+
+
+def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aspects.lemmatize_tokens(_review(spark, data_dir), _lexicon(spark, data_dir))
+
+
+def word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    lex = _lexicon(spark, data_dir)
+    return lx.word_classes(lex["lex_sense"], lex["lex_tag"])
+
+
+def hypernym_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    lex = _lexicon(spark, data_dir)
+    return lx.hypernym_ancestors(lex["lex_sense"], lex["lex_synset"], lex["lex_hypernym"])
+
+
+def noun_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    lex = _lexicon(spark, data_dir)
+    return lx.noun_aspects(lex["lex_sense"], lex["lex_tag"], lex["lex_synset"], lex["lex_hypernym"])
+
+
+def opinion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    lex = _lexicon(spark, data_dir)
+    return lx.opinion_scores(lex["lex_sense"], lex["lex_synset"])
+
+
+def aspect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    symbols = aspects.review_symbols(_review(spark, data_dir), _lexicon(spark, data_dir))
+    return aspects.aspect_sequences(symbols).select("review_id", "pos", "symbol", "kind")
+
+
+def pair_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    symbols = aspects.review_symbols(_review(spark, data_dir), _lexicon(spark, data_dir))
+    return aspects.pair_opinions(aspects.aspect_sequences(symbols))
+
+
+def review_aspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aspects.score_reviews(_review(spark, data_dir), _lexicon(spark, data_dir))
+
+
+def aspect_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business aspect profiles, written as headerless CSV and read back by position."""
+    out = new_run_dir(spark, "aspect-profiles")
+    return jobs.aspect_profiles_job(spark, _review(spark, data_dir), _lexicon(spark, data_dir), out)
+
+
+def restaurant_aspect_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles from curated restaurant reviews only, written as headerless CSV."""
+    out = new_run_dir(spark, "restaurant-aspect-profiles")
+    reviews = curation.curate_restaurant_reviews(_business(spark, data_dir), _review(spark, data_dir))
+    return jobs.aspect_profiles_job(spark, reviews, _lexicon(spark, data_dir), out)
