@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from venuerec.operators import aspects
 from venuerec.operators import collaborative as cf
-from venuerec.operators import curation
+from venuerec.operators import curation, search, serving
 from venuerec.sources import files
 from venuerec.sources.tables import (CURATED_REVIEW_SCHEMA, PROFILE_CSV_SCHEMA,
                                      RECOMMENDATION_CSV_SCHEMA, REVIEW_SCHEMA)
@@ -77,3 +77,52 @@ def aspect_profiles_job(spark: SparkSession, review: DataFrame, lexicon: dict[st
     """Score review text and write business profiles as headerless CSV (overwriting)."""
     files.write_csv(aspects.aspect_profiles(review, lexicon), out)
     return files.read_csv_typed(spark, out, PROFILE_CSV_SCHEMA)
+
+
+SERVING_SCHEMA = T.StructType(
+    [T.StructField("id", T.LongType())]
+    + [T.StructField(c, T.StringType()) for c in ["address", "businessId", "businessName", "categories", "city",
+                                                   "feature1", "feature2", "feature3", "feature4", "postalCode"]]
+    + [T.StructField("stars", T.DoubleType()), T.StructField("state", T.StringType()),
+       T.StructField("userId", T.StringType())]
+    + [T.StructField(f"score{i}", T.DoubleType()) for i in range(1, 5)])
+
+VISITOR_SCHEMA = T.StructType([f for f in SERVING_SCHEMA.fields if f.name not in ("id", "userId")])
+
+
+def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a CSV file written by ``export_csv`` (header, quoted multi-line values)."""
+    return (spark.read.schema(schema).option("header", "true").option("escape", '"')
+            .option("multiLine", "true").csv(path))
+
+
+def write_profiles(profiles: DataFrame, out: str) -> None:
+    files.write_csv(profiles.select("business_id", "ave_stars", "food", "environment", "service", "price"), out)
+
+
+def serving_table_job(spark: SparkSession, business: DataFrame, review: DataFrame,
+                      lexicon: dict[str, DataFrame], k: int, out: str) -> DataFrame:
+    """Recommend, profile, hand both over as CSV, then export the numbered serving table."""
+    recs = hand_off_recommendations(spark, cf.recommend_top_k_home(review, business, k), f"{out}/recommendations")
+    write_profiles(aspects.aspect_profiles(review, lexicon), f"{out}/profiles")
+    profiles = files.read_csv_typed(spark, f"{out}/profiles", PROFILE_CSV_SCHEMA)
+    table = serving.serving_table(business, recs, profiles)
+    files.export_csv(table, f"{out}/serving", ["id"])
+    return read_export(spark, f"{out}/serving", SERVING_SCHEMA)
+
+
+def curated_serving_table_job(spark: SparkSession, business: DataFrame, review: DataFrame,
+                              lexicon: dict[str, DataFrame], k: int, out: str) -> DataFrame:
+    """The whole chain on curated restaurants, writing every intermediate."""
+    restaurants = curate_restaurants_job(spark, business, f"{out}/restaurants")
+    reviews = curate_restaurant_reviews_job(spark, business, review, f"{out}/restaurant_reviews")
+    return serving_table_job(spark, restaurants, reviews, lexicon, k, f"{out}/chain")
+
+
+def visitor_search_job(spark: SparkSession, business: DataFrame, review: DataFrame, profiles: DataFrame,
+                       city: str, state: str, keywords: str, k: int, out: str) -> DataFrame:
+    """Answer one visitor search and export it as one CSV file, best-rated first."""
+    one = search.single_search(spark, city, state, keywords, k)
+    result = search.search_results(business, review, one, profiles).drop("search_id")
+    files.export_csv(result, out, [F.desc("stars"), F.asc("businessId")])
+    return read_export(spark, out, VISITOR_SCHEMA)

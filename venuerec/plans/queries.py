@@ -15,6 +15,7 @@ from venuerec.operators import aspects
 from venuerec.operators import collaborative as cf
 from venuerec.operators import curation
 from venuerec.operators import lexicon as lx
+from venuerec.operators import reports, search, serving
 from venuerec.operators.ranking import dense_row_ids
 from venuerec.plans import jobs
 from venuerec.session import new_run_dir
@@ -194,3 +195,128 @@ def restaurant_aspect_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     out = new_run_dir(spark, "restaurant-aspect-profiles")
     reviews = curation.curate_restaurant_reviews(_business(spark, data_dir), _review(spark, data_dir))
     return jobs.aspect_profiles_job(spark, reviews, _lexicon(spark, data_dir), out)
+
+
+# --------------------------------------------------------- visitor search
+
+def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load(spark, data_dir, "visitor_search")
+
+
+def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aspects.aspect_profiles(_review(spark, data_dir), _lexicon(spark, data_dir))
+
+
+def review_whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.review_whitespace_tokens(_review(spark, data_dir))
+
+
+def business_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.business_review_text(_review(spark, data_dir))
+
+
+def visitor_matching_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.matching_businesses(_review(spark, data_dir), _searches(spark, data_dir))
+
+
+def visitor_keyword_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.keyword_top_k(_business(spark, data_dir), _review(spark, data_dir), _searches(spark, data_dir))
+
+
+def visitor_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    return search.search_results(_business(spark, data_dir), _review(spark, data_dir),
+                                 _searches(spark, data_dir), _profiles(spark, data_dir))
+
+
+def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.city_top_rated(_business(spark, data_dir))
+
+
+# ---------------------------------------------------------------- serving
+
+def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
+    business, review = _business(spark, data_dir), _review(spark, data_dir)
+    recs = cf.recommend_top_k_home(review, business, RECOMMENDATIONS_PER_USER)
+    return serving.serving_table(business, recs, _profiles(spark, data_dir))
+
+
+def serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numbered serving table, built from CSV hand-offs and exported as one CSV file."""
+    out = new_run_dir(spark, "serving-table")
+    return jobs.serving_table_job(spark, _business(spark, data_dir), _review(spark, data_dir),
+                                  _lexicon(spark, data_dir), RECOMMENDATIONS_PER_USER, out)
+
+
+def serving_table_curated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole chain from raw tables to the serving table, on curated restaurants."""
+    out = new_run_dir(spark, "serving-table-curated")
+    return jobs.curated_serving_table_job(spark, _business(spark, data_dir), _review(spark, data_dir),
+                                          _lexicon(spark, data_dir), RECOMMENDATIONS_PER_USER, out)
+
+
+def user_login_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.user_recommendations(_serving(spark, data_dir), load(spark, data_dir, "user_login"))
+
+
+def cuisine_filtered_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    logins = load(spark, data_dir, "user_login")
+    user_recs = serving.user_recommendations(_serving(spark, data_dir), logins)
+    return serving.filter_cuisine(user_recs, logins, _business(spark, data_dir))
+
+
+def aspect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    return serving.aspect_histogram(_profiles(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reports
+
+def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.review_quality_report(_review(spark, data_dir), _business(spark, data_dir))
+
+
+def business_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.business_quality_report(_business(spark, data_dir))
+
+
+def reviews_of_unknown_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reviews_of_unknown_businesses(_review(spark, data_dir), _business(spark, data_dir))
+
+
+def location_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.location_variants_report(_business(spark, data_dir))
+
+
+def city_restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.city_restaurant_summary(_business(spark, data_dir), _review(spark, data_dir))
+
+
+def cuisine_aspect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.cuisine_aspect_summary(_business(spark, data_dir), _profiles(spark, data_dir))
+
+
+def recommendation_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    business, review = _business(spark, data_dir), _review(spark, data_dir)
+    ratings = cf.rating_matrix(review)
+    homes = cf.home_location(ratings, cf.business_locations(business))
+    recs = cf.recommend_top_k_home(review, business, RECOMMENDATIONS_PER_USER)
+    return reports.recommendation_coverage_by_city(homes, recs)
+
+
+def business_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.business_review_stats(_business(spark, data_dir), _review(spark, data_dir))
+
+
+def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.user_activity_summary(_review(spark, data_dir), _business(spark, data_dir))
+
+
+def business_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.business_reach_approx(_review(spark, data_dir))
+
+
+def top_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.top_terms_per_business(_review(spark, data_dir))
+
+
+def aspect_leaders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.aspect_leaders_by_city(_business(spark, data_dir), _profiles(spark, data_dir))
