@@ -84,14 +84,14 @@ def lemmatize_tokens(review: DataFrame, lexicon: dict[str, DataFrame]) -> DataFr
                              F.transform("entries", lambda e: e["lemma"]).alias("lemmas"))
 
 
-def review_symbols(review: DataFrame, lexicon: dict[str, DataFrame]) -> DataFrame:
+def review_symbols(review: DataFrame, lexicon: dict[str, DataFrame], vocab: DataFrame | None = None) -> DataFrame:
     """One row per distinct review with at least one lemma, and its kept symbols.
 
     ``symbols`` is the ordered array of (tpos, kind, symbol, score) for aspect
     and opinion lemmas; it may be empty.  Repeated deliveries of a review
     produce identical entries, which ``collect_set`` merges.
     """
-    vocab = bounded_vocabulary(lexicon)
+    vocab = bounded_vocabulary(lexicon) if vocab is None else vocab
     rows = _token_rows(review)
     joined = rows.join(vocab, rows.token == vocab.form, "inner")
     kept = F.when(F.col("kind").isNotNull(), F.struct("tpos", "kind", "symbol", "score"))
@@ -176,9 +176,9 @@ def aspect_profiles_from_scores(scores: DataFrame) -> DataFrame:
             .agg(F.avg("stars").alias("ave_stars"), *[F.avg(a).alias(a) for a in lx.ASPECTS]))
 
 
-def score_reviews(review: DataFrame, lexicon: dict[str, DataFrame]) -> DataFrame:
-    """``review_aspect_scores`` computed from raw reviews and the lexicon."""
-    symbols = review_symbols(review, lexicon)
+def score_reviews(review: DataFrame, lexicon: dict[str, DataFrame], vocab: DataFrame | None = None) -> DataFrame:
+    """``review_aspect_scores`` computed from raw reviews and the lexicon (or a prepared vocabulary)."""
+    symbols = review_symbols(review, lexicon, vocab)
     return review_aspect_scores(symbols, pair_opinions(aspect_sequences(symbols)))
 
 

@@ -18,9 +18,9 @@ from pyspark.sql import types as T
 
 from venuerec.operators import aspects
 from venuerec.operators import collaborative as cf
-from venuerec.operators import curation, search, serving
+from venuerec.operators import curation, feeds, search, serving
 from venuerec.sources import files
-from venuerec.sources.tables import (CURATED_REVIEW_SCHEMA, PROFILE_CSV_SCHEMA,
+from venuerec.sources.tables import (BUSINESS_SCHEMA, CURATED_REVIEW_SCHEMA, PROFILE_CSV_SCHEMA,
                                      RECOMMENDATION_CSV_SCHEMA, REVIEW_SCHEMA)
 
 RECOMMENDATION_OUTPUT_SCHEMA = T.StructType([
@@ -126,3 +126,19 @@ def visitor_search_job(spark: SparkSession, business: DataFrame, review: DataFra
     result = search.search_results(business, review, one, profiles).drop("search_id")
     files.export_csv(result, out, [F.desc("stars"), F.asc("businessId")])
     return read_export(spark, out, VISITOR_SCHEMA)
+
+
+def ingest_review_feed_job(spark: SparkSession, review: DataFrame, feed: DataFrame, out: str) -> DataFrame:
+    """Quarantine invalid lines and write the merged review table (a pure function of the inputs)."""
+    judged = feeds.validate_review_feed(feed)
+    feeds.review_quarantine(judged).write.mode("overwrite").parquet(f"{out}/quarantine")
+    feeds.merge_reviews(review, feeds.valid_review_lines(judged)).write.mode("overwrite").parquet(f"{out}/review")
+    return spark.read.schema(REVIEW_SCHEMA).parquet(f"{out}/review")
+
+
+def ingest_business_feed_job(spark: SparkSession, business: DataFrame, feed: DataFrame, out: str) -> DataFrame:
+    """Quarantine malformed and keyless lines and write the merged business table."""
+    parsed = feeds.parse_business_feed(feed)
+    feeds.business_quarantine(feed, parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
+    feeds.merge_businesses(business, feeds.valid_business_lines(parsed)).write.mode("overwrite").parquet(f"{out}/business")
+    return spark.read.schema(BUSINESS_SCHEMA).parquet(f"{out}/business")

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from venuerec.operators import aspects
 from venuerec.operators import collaborative as cf
-from venuerec.operators import curation
+from venuerec.operators import curation, feeds
 from venuerec.operators import lexicon as lx
 from venuerec.operators import reports, search, serving
 from venuerec.operators.ranking import dense_row_ids
 from venuerec.plans import jobs
 from venuerec.session import new_run_dir
+from venuerec.sources import files
+from venuerec.streaming import jobs as streams
+from venuerec.streaming.micro_batches import stage_files
 from venuerec.sources.tables import load, load_lexicon
 
 RECOMMENDATIONS_PER_USER = 8
@@ -320,3 +323,91 @@ def top_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def aspect_leaders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.aspect_leaders_by_city(_business(spark, data_dir), _profiles(spark, data_dir))
+
+
+# ------------------------------------------------------------------ feeds
+
+def parse_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    parsed = feeds.parse_business_feed(load(spark, data_dir, "business_feed"))
+    return parsed.drop("received_at")
+
+
+def validate_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    judged = feeds.validate_review_feed(load(spark, data_dir, "review_feed"))
+    return judged.select("line_no", "review_id", "valid", "reason")
+
+
+def ingest_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the review feed into the review table; writes quarantine and merged table."""
+    out = new_run_dir(spark, "review-ingest")
+    return jobs.ingest_review_feed_job(spark, _review(spark, data_dir), load(spark, data_dir, "review_feed"), out)
+
+
+def ingest_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert the business feed into the business table; writes quarantine and merged table."""
+    out = new_run_dir(spark, "business-ingest")
+    return jobs.ingest_business_feed_job(spark, _business(spark, data_dir),
+                                         load(spark, data_dir, "business_feed"), out)
+
+
+def infer_business_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business feed lines read with an inferred schema; nested and unknown fields pass through."""
+    out = new_run_dir(spark, "business-feed-lines")
+    load(spark, data_dir, "business_feed").orderBy("line_no").select("line").write.text(out)
+    return files.read_json_inferred(spark, out)
+
+
+# -------------------------------------------------------------- streaming
+
+STREAM_FILES = 4
+
+
+def _staged(spark: SparkSession, data_dir: str, table: str, label: str, order=None) -> tuple[str, str]:
+    """A fresh working folder and a landing folder holding ``table`` as arriving files."""
+    work = new_run_dir(spark, label)
+    landing = f"{work}/landing"
+    stage_files(load(spark, data_dir, table), landing, order, STREAM_FILES)
+    return landing, work
+
+
+def review_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "review_feed", "review-feed-stream", [F.col("line_no")])
+    return streams.review_feed_stream(spark, _review(spark, data_dir), landing, work)
+
+
+def business_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "business_feed", "business-feed-stream", [F.col("line_no")])
+    return streams.business_feed_stream(spark, _business(spark, data_dir), landing, work)
+
+
+def daily_review_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "review", "daily-activity-stream")
+    return streams.daily_review_activity_stream(spark, landing, work)
+
+
+def curate_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "review", "curate-reviews-stream")
+    return streams.curate_reviews_stream(spark, _business(spark, data_dir), landing, work)
+
+
+def aspect_profiles_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "review", "aspect-profiles-stream")
+    return streams.aspect_profiles_incremental(spark, _lexicon(spark, data_dir), landing, work)
+
+
+def recommendations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "review", "recommendations-stream")
+    return streams.recommendations_incremental(spark, _business(spark, data_dir), landing, work,
+                                               RECOMMENDATIONS_PER_USER)
+
+
+def visitor_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "visitor_search", "visitor-search-stream")
+    return streams.visitor_search_stream(spark, _business(spark, data_dir), _review(spark, data_dir),
+                                         _profiles(spark, data_dir), landing, work)
+
+
+def login_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing, work = _staged(spark, data_dir, "user_login", "login-stream")
+    user_recs = serving.user_recommendations(_serving(spark, data_dir), load(spark, data_dir, "user_login"))
+    return streams.login_recommendation_stream(spark, user_recs, landing, work)
