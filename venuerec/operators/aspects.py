@@ -33,20 +33,37 @@ from pyspark.sql import functions as F
 from venuerec.functions.text import letter_tokens, without_stop_words
 from venuerec.operators import lexicon as lx
 from venuerec.operators.curation import distinct_reviews
+from venuerec.session import new_run_dir, path_exists
 
 # Vocabulary joins are broadcast only while the lexicon can produce at most
 # this many forms; beyond it Spark plans a shuffled join instead.
 MAX_BROADCAST_FORMS = 5_000_000
 
 
+_PREPARED_VOCABULARIES: dict[tuple, str] = {}
+
+
 def bounded_vocabulary(lexicon: dict[str, DataFrame]) -> DataFrame:
-    """The vocabulary, marked for broadcast when its proven row bound allows it.
+    """The vocabulary, materialised once per lexicon and marked for broadcast when small enough.
 
+    The vocabulary depends only on the lexicon tables, so it is written once
+    under the session's working folder and reused by later jobs of the same
+    application that pass the same lexicon (matched by the tables' plans).
     The number of forms is at most ``FORMS_PER_LEMMA`` per sense row plus one
-    per irregular form, which is checked with two counts of lexicon tables.
+    per irregular form; the broadcast hint is given only when that bound,
+    checked with one small aggregate, is below ``MAX_BROADCAST_FORMS``.
     """
-    vocab = lx.vocabulary(lexicon)
-    bound = (lexicon["lex_sense"].count() * lx.FORMS_PER_LEMMA + lexicon["lex_exception"].count())
+    spark = lexicon["lex_sense"].sparkSession
+    key = (spark.sparkContext.applicationId,) + tuple(lexicon[n].semanticHash() for n in sorted(lexicon))
+    path = _PREPARED_VOCABULARIES.get(key)
+    if path is None or not path_exists(spark, path):
+        path = new_run_dir(spark, "vocabulary")
+        lx.vocabulary(lexicon).write.mode("errorifexists").parquet(path)
+        _PREPARED_VOCABULARIES[key] = path
+    vocab = spark.read.parquet(path)
+    sizes = (lexicon["lex_sense"].agg((F.count(F.lit(1)) * lx.FORMS_PER_LEMMA).alias("n"))
+             .unionByName(lexicon["lex_exception"].agg(F.count(F.lit(1)).alias("n"))).collect())
+    bound = sum(r["n"] for r in sizes)
     return F.broadcast(vocab) if bound <= MAX_BROADCAST_FORMS else vocab
 
 
