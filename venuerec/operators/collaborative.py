@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.operators.ranking import top_k_per_group
-from venuerec.operators.skew import DEFAULT_HOT_KEY_ROWS, hot_keys, salted_join
+from venuerec.operators.skew import DEFAULT_HOT_KEY_ROWS, hot_keys, hot_keys_by_column, salted_join
 
 
 def rating_inputs(review: DataFrame) -> DataFrame:
@@ -78,7 +78,8 @@ def row_totals(ratings: DataFrame) -> DataFrame:
             .agg(F.sum(F.col("n") * F.col("user_reviews")).alias("row_total")))
 
 
-def item_cooccurrence(ratings: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def item_cooccurrence(ratings: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                      hot_users: dict | None = None) -> DataFrame:
     """C(a,b) for every ordered pair reviewed by a common user, diagonal included.
 
     Users with very long histories are split: their rows on one side are
@@ -87,8 +88,9 @@ def item_cooccurrence(ratings: DataFrame, hot_key_rows: int | None = DEFAULT_HOT
     """
     left = ratings.select("user_id", F.col("business_id").alias("item_a"), F.col("n").alias("n_a"))
     right = ratings.select("user_id", F.col("business_id").alias("item_b"), F.col("n").alias("n_b"))
-    hot = hot_keys(ratings, "user_id", hot_key_rows) if hot_key_rows else {}
-    pairs = salted_join(left, right, ["user_id"], "user_id", hot, salt_from="item_a")
+    if hot_users is None:
+        hot_users = hot_keys(ratings, "user_id", hot_key_rows) if hot_key_rows else {}
+    pairs = salted_join(left, right, ["user_id"], "user_id", hot_users, salt_from="item_a")
     return (pairs.groupBy("item_a", "item_b")
             .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("co_count")))
 
@@ -142,7 +144,8 @@ def home_location(ratings: DataFrame, locations: DataFrame) -> DataFrame:
 
 def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
                           homes: DataFrame, locations: DataFrame,
-                          hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                          hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
+                          hot_items: dict | None = None) -> DataFrame:
     """Scores of unseen businesses in each user's home city.
 
     Equal to filtering ``predicted_scores`` by home and unseen, but the home
@@ -152,8 +155,9 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
              .select("user_id", F.col("business_id").alias("item_b"), "stars_sum", "city", "state"))
     edges = (co.join(locations.withColumnRenamed("business_id", "item_a"), "item_a")
              .select("item_a", "item_b", "co_count", "city", "state"))
-    hot = hot_keys(rated, "item_b", hot_key_rows) if hot_key_rows else {}
-    joined = salted_join(rated, edges, ["item_b", "city", "state"], "item_b", hot, salt_from="user_id")
+    if hot_items is None:
+        hot_items = hot_keys(rated, "item_b", hot_key_rows) if hot_key_rows else {}
+    joined = salted_join(rated, edges, ["item_b", "city", "state"], "item_b", hot_items, salt_from="user_id")
     numerators = (joined.groupBy("user_id", "item_a")
                   .agg(F.sum(F.col("co_count") * F.col("stars_sum")).alias("numerator")))
     seen = ratings.select("user_id", F.col("business_id").alias("item_a"))
@@ -174,11 +178,14 @@ def recommend_top_k_home(review: DataFrame, business: DataFrame, k: int = 8,
         return review.sparkSession.createDataFrame(
             [], "user_id string, business_id string, predicted_stars double")
     ratings = rating_matrix(review)
+    hot = (hot_keys_by_column(ratings, ["user_id", "business_id"], hot_key_rows) if hot_key_rows
+           else {"user_id": {}, "business_id": {}})
     totals = row_totals(ratings)
-    co = item_cooccurrence(ratings, hot_key_rows)
+    co = item_cooccurrence(ratings, hot_key_rows, hot_users=hot["user_id"])
     locations = business_locations(business)
     homes = home_location(ratings, locations)
-    candidates = home_candidate_scores(ratings, co, totals, homes, locations, hot_key_rows)
+    candidates = home_candidate_scores(ratings, co, totals, homes, locations, hot_key_rows,
+                                       hot_items=hot["business_id"])
     return top_k_recommendations(candidates, k)
 
 

@@ -38,6 +38,25 @@ def hot_keys(df: DataFrame, key: str, min_rows: int,
     return {r[key]: max(2, min(max_salt, math.ceil(r["_rows"] / per_salt))) for r in rows}
 
 
+def hot_keys_by_column(df: DataFrame, keys: list[str], min_rows: int,
+                       max_keys: int = DEFAULT_MAX_HOT_KEYS, max_salt: int = DEFAULT_MAX_SALT) -> dict:
+    """``hot_keys`` for several columns of one frame with a single aggregate job."""
+    tagged = None
+    for key in keys:
+        part = df.where(F.col(key).isNotNull()).select(F.lit(key).alias("_col"), F.col(key).cast("string").alias("_key"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    rows = (tagged.groupBy("_col", "_key").agg(F.count(F.lit(1)).alias("_rows"))
+            .where(F.col("_rows") >= min_rows)
+            .orderBy(F.desc("_rows"))
+            .limit(max_keys * len(keys))
+            .collect())
+    found = {key: {} for key in keys}
+    for r in rows:
+        if len(found[r["_col"]]) < max_keys:
+            found[r["_col"]][r["_key"]] = max(2, min(max_salt, math.ceil(r["_rows"] / min_rows)))
+    return found
+
+
 def salted_join(big: DataFrame, other: DataFrame, on: list[str], hot_column: str,
                 hot: dict, salt_from: str, how: str = "inner") -> DataFrame:
     """Equi-join ``big`` with ``other`` on ``on``, splitting the hot values of ``hot_column``.
