@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -36,7 +37,9 @@ def _norm_value(v, digits: int):
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x, digits) for x in v)
     if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime().replace(tzinfo=None)
+        v = v.to_pydatetime().replace(tzinfo=None)
+    if isinstance(v, datetime.datetime):
+        return v.date() if v.time() == datetime.time(0) else v
     return v
 
 

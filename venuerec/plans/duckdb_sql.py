@@ -8,6 +8,8 @@ formatted with the names of the review and business relations.
 
 from __future__ import annotations
 
+from venuerec.functions.text import ENGLISH_STOP_WORDS
+
 # Distinct reviews usable for filtering, the rating matrix, co-occurrence,
 # row totals and exact home-city scores.
 _CF_CTES = """
@@ -111,6 +113,194 @@ FROM (SELECT *, row_number() OVER (PARTITION BY item_a ORDER BY weight DESC, ite
 WHERE rk <= 10
 """
 
+
+_STOP_WORDS_LIST = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+_DISTINCT_TEXT = "(SELECT DISTINCT review_id, business_id, stars, text FROM review WHERE text IS NOT NULL)"
+
+REVIEW_LETTER_TOKENS_SQL = f"""
+SELECT review_id, business_id, stars, regexp_extract_all(lower(text), '[a-z]+') AS tokens FROM {_DISTINCT_TEXT}
+"""
+
+REVIEW_TOKENS_SQL = f"""
+SELECT review_id, business_id, stars,
+       list_filter(regexp_extract_all(lower(text), '[a-z]+'), lambda t: NOT list_contains({_STOP_WORDS_LIST}, t)) AS tokens
+FROM {_DISTINCT_TEXT}
+"""
+
+REVIEW_WHITESPACE_TOKENS_SQL = f"""
+SELECT review_id, business_id, regexp_split_to_array(lower(text), '[ \\t\\n\\r\\f\\v]+') AS tokens
+FROM {_DISTINCT_TEXT}
+"""
+
+BUSINESS_REVIEW_TEXT_SQL = f"""
+SELECT business_id, lower(string_agg(text, ' ' ORDER BY text COLLATE "binary")) AS text
+FROM {_DISTINCT_TEXT} WHERE business_id IS NOT NULL GROUP BY 1
+"""
+
+TOP_TERMS_PER_BUSINESS_SQL = f"""
+WITH terms AS (
+  SELECT business_id, unnest(list_filter(regexp_extract_all(lower(text), '[a-z]+'),
+                                         lambda t: NOT list_contains({_STOP_WORDS_LIST}, t))) AS term
+  FROM {_DISTINCT_TEXT} WHERE business_id IS NOT NULL),
+counts AS (SELECT business_id, term, count(*) AS occurrences FROM terms GROUP BY 1, 2)
+SELECT business_id, CAST(rk AS INTEGER) AS rank, term, CAST(occurrences AS BIGINT) AS occurrences FROM (
+  SELECT *, row_number() OVER (PARTITION BY business_id ORDER BY occurrences DESC, term COLLATE "binary") AS rk
+  FROM counts) WHERE rk <= 10
+"""
+
+_KEYWORDS = """
+s AS (SELECT DISTINCT search_id, city, state, k, keywords FROM visitor_search),
+kw AS (SELECT DISTINCT search_id, kw AS keyword FROM (
+         SELECT search_id, unnest(string_split(keywords, '-')) AS kw FROM s WHERE keywords IS NOT NULL)
+       WHERE kw <> ''),
+tok AS (SELECT DISTINCT review_id, business_id, unnest(regexp_split_to_array(lower(text), '[ \\t\\n\\r\\f\\v]+')) AS token
+        FROM review WHERE text IS NOT NULL AND business_id IS NOT NULL),
+mb AS (SELECT kw.search_id, tok.business_id, count(DISTINCT tok.review_id) AS matches
+       FROM tok JOIN kw ON tok.token = kw.keyword GROUP BY 1, 2)
+"""
+
+VISITOR_MATCHING_BUSINESSES_SQL = "WITH " + _KEYWORDS + \
+    "SELECT search_id, business_id, CAST(matches AS BIGINT) AS matches FROM mb"
+
+VISITOR_KEYWORD_TOP_K_SQL = "WITH " + _KEYWORDS + """,
+c AS (SELECT mb.search_id, b.business_id, b.name, b.stars, s.k FROM mb
+      JOIN s ON s.search_id = mb.search_id
+      JOIN business b ON b.business_id = mb.business_id AND b.city = s.city AND b.state = s.state)
+SELECT search_id, CAST(rk AS INTEGER) AS rank, business_id, name, stars FROM (
+  SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY stars DESC, business_id) AS rk FROM c)
+WHERE rk <= k
+"""
+
+CITY_TOP_RATED_SQL = f"""
+SELECT city, state, CAST(rk AS INTEGER) AS rank, business_id, name, stars FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, state ORDER BY stars DESC, business_id) AS rk
+  FROM {_RESTAURANTS} WHERE city IS NOT NULL AND state IS NOT NULL) WHERE rk <= 10
+"""
+
+_VALID_DATE = """(date IS NOT NULL AND regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?$')
+  AND CASE WHEN length(date) = 10 THEN try_strptime(date, '%Y-%m-%d') IS NOT NULL
+           ELSE try_strptime(date, '%Y-%m-%d %H:%M:%S') IS NOT NULL END)"""
+
+REVIEW_QUALITY_REPORT_SQL = f"""
+WITH d AS (SELECT DISTINCT * FROM review),
+pairs AS (SELECT user_id, business_id, count(*) - 1 AS extra FROM d
+          WHERE user_id IS NOT NULL AND business_id IS NOT NULL GROUP BY 1, 2),
+counts AS (
+  SELECT 'repeated_row' AS "check", (SELECT count(*) FROM review) - (SELECT count(*) FROM d) AS failures
+  UNION ALL SELECT 'repeat_review', (SELECT coalesce(sum(extra), 0) FROM pairs)
+  UNION ALL SELECT 'null_user', count(*) FILTER (WHERE user_id IS NULL) FROM d
+  UNION ALL SELECT 'null_business', count(*) FILTER (WHERE business_id IS NULL) FROM d
+  UNION ALL SELECT 'unknown_business', count(*) FILTER (WHERE business_id IS NOT NULL
+                   AND business_id NOT IN (SELECT business_id FROM business)) FROM d
+  UNION ALL SELECT 'null_stars', count(*) FILTER (WHERE stars IS NULL) FROM d
+  UNION ALL SELECT 'stars_out_of_range', count(*) FILTER (WHERE stars IS NOT NULL AND stars NOT BETWEEN 1 AND 5) FROM d
+  UNION ALL SELECT 'null_text', count(*) FILTER (WHERE text IS NULL) FROM d
+  UNION ALL SELECT 'blank_text', count(*) FILTER (WHERE text IS NOT NULL AND regexp_matches(text, '^[ \\t\\n\\r\\f\\v]*$')) FROM d
+  UNION ALL SELECT 'bad_date', count(*) FILTER (WHERE NOT {_VALID_DATE}) FROM d)
+SELECT "check", CAST(failures AS BIGINT) AS failures FROM counts
+"""
+
+BUSINESS_QUALITY_REPORT_SQL = """
+SELECT "check", CAST(failures AS BIGINT) AS failures FROM (
+  SELECT 'null_categories' AS "check", count(*) FILTER (WHERE categories IS NULL) AS failures FROM business
+  UNION ALL SELECT 'null_city', count(*) FILTER (WHERE city IS NULL) FROM business
+  UNION ALL SELECT 'null_state', count(*) FILTER (WHERE state IS NULL) FROM business
+  UNION ALL SELECT 'untrimmed_city', count(*) FILTER (WHERE regexp_matches(city, '^[ \\t\\n\\r\\f\\v]|[ \\t\\n\\r\\f\\v]$')) FROM business
+  UNION ALL SELECT 'empty_address', count(*) FILTER (WHERE regexp_matches(address, '^[ \\t\\n\\r\\f\\v]*$')) FROM business
+  UNION ALL SELECT 'empty_postal_code', count(*) FILTER (WHERE regexp_matches(postal_code, '^[ \\t\\n\\r\\f\\v]*$')) FROM business
+  UNION ALL SELECT 'multiline_address', count(*) FILTER (WHERE regexp_matches(address, '[\\n\\r]')) FROM business
+  UNION ALL SELECT 'bad_stars', count(*) FILTER (WHERE stars IS NULL OR stars NOT IN (1.0, 1.5, 2.0, 2.5, 3.0, 3.5, 4.0, 4.5, 5.0)) FROM business
+  UNION ALL SELECT 'null_attributes', count(*) FILTER (WHERE attributes IS NULL) FROM business)
+"""
+
+REVIEWS_OF_UNKNOWN_BUSINESSES_SQL = """
+SELECT business_id, CAST(count(DISTINCT review_id) AS BIGINT) AS reviews, CAST(count(DISTINCT user_id) AS BIGINT) AS users,
+       min(date COLLATE "binary") AS first_date, max(date COLLATE "binary") AS last_date
+FROM review WHERE business_id IS NOT NULL AND business_id NOT IN (SELECT business_id FROM business) GROUP BY 1
+"""
+
+LOCATION_VARIANTS_REPORT_SQL = """
+WITH k AS (SELECT city, state,
+                  lower(regexp_replace(regexp_replace(city, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '[ \\t\\n\\r\\f\\v]+', ' ', 'g')) AS city_key,
+                  lower(regexp_replace(regexp_replace(state, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '[ \\t\\n\\r\\f\\v]+', ' ', 'g')) AS state_key
+           FROM business WHERE city IS NOT NULL AND state IS NOT NULL)
+SELECT city_key, state_key, CAST(count(DISTINCT (city, state)) AS BIGINT) AS variants, CAST(count(*) AS BIGINT) AS businesses
+FROM k GROUP BY 1, 2 HAVING count(DISTINCT (city, state)) > 1
+"""
+
+CITY_RESTAURANT_SUMMARY_SQL = f"""
+WITH rest AS (SELECT * FROM {_RESTAURANTS} WHERE city IS NOT NULL AND state IS NOT NULL),
+d AS (SELECT DISTINCT review_id, user_id, business_id, stars FROM review),
+rv AS (SELECT rest.city, rest.state, count(*) AS reviews, count(DISTINCT d.user_id) AS reviewers, avg(d.stars) AS mean_review_stars
+       FROM d JOIN rest USING (business_id) GROUP BY 1, 2),
+ls AS (SELECT city, state, count(*) AS restaurants, avg(stars) AS mean_listed_stars FROM rest GROUP BY 1, 2)
+SELECT ls.city, ls.state, CAST(restaurants AS BIGINT) AS restaurants, CAST(coalesce(reviews, 0) AS BIGINT) AS reviews,
+       CAST(coalesce(reviewers, 0) AS BIGINT) AS reviewers, mean_listed_stars, mean_review_stars
+FROM ls LEFT JOIN rv ON rv.city = ls.city AND rv.state = ls.state
+"""
+
+BUSINESS_REVIEW_STATS_SQL = """
+WITH d AS (SELECT DISTINCT review_id, user_id, business_id, stars, date FROM review WHERE business_id IS NOT NULL),
+st AS (SELECT business_id, count(*) AS reviews, count(DISTINCT user_id) AS reviewers, avg(stars) AS mean_stars,
+              min(date COLLATE "binary") AS first_date, max(date COLLATE "binary") AS last_date FROM d GROUP BY 1)
+SELECT b.business_id, CAST(coalesce(reviews, 0) AS BIGINT) AS reviews, CAST(coalesce(reviewers, 0) AS BIGINT) AS reviewers,
+       mean_stars, first_date, last_date, b.review_count AS listed_count, b.stars AS listed_stars
+FROM business b LEFT JOIN st USING (business_id)
+"""
+
+USER_ACTIVITY_SUMMARY_SQL = """
+WITH d AS (SELECT DISTINCT review_id, user_id, business_id, date FROM review WHERE user_id IS NOT NULL),
+j AS (SELECT d.*, b.city, b.state FROM d LEFT JOIN business b USING (business_id))
+SELECT user_id, CAST(count(*) AS BIGINT) AS reviews, CAST(count(DISTINCT business_id) AS BIGINT) AS businesses,
+       CAST(count(DISTINCT CASE WHEN city IS NOT NULL AND state IS NOT NULL THEN (city, state) END) AS BIGINT) AS cities,
+       CAST(count(business_id) - count(DISTINCT business_id) AS BIGINT) AS repeat_reviews,
+       min(date COLLATE "binary") AS first_date, max(date COLLATE "binary") AS last_date
+FROM j GROUP BY 1
+"""
+
+RECOMMENDATION_COVERAGE_BY_CITY_SQL = _cf() + """,
+per_user AS (SELECT user_id, count(*) AS recs FROM topk GROUP BY 1)
+SELECT h.city, h.state, CAST(count(*) AS BIGINT) AS users, CAST(count(per_user.recs) AS BIGINT) AS served_users,
+       CAST(coalesce(sum(per_user.recs), 0) AS BIGINT) AS recommendations
+FROM h LEFT JOIN per_user USING (user_id) GROUP BY 1, 2
+"""
+
+WORD_CLASSES_SQL = """
+WITH f AS (SELECT lemma, arg_min(pos, sense_no) AS first_pos FROM lex_sense GROUP BY 1)
+SELECT f.lemma, f.first_pos, t.tag,
+       CASE WHEN f.first_pos = 'n' AND t.tag = 'NN' THEN 'noun'
+            WHEN f.first_pos = 'a' OR t.tag IN ('JJ', 'JJS') THEN 'opinion' ELSE 'other' END AS word_class
+FROM f LEFT JOIN lex_tag t ON t.word = f.lemma
+"""
+
+OPINION_SCORES_SQL = """
+WITH a AS (SELECT lemma, arg_min(synset_id, sense_no) AS synset_id FROM lex_sense WHERE pos = 'a' GROUP BY 1)
+SELECT a.lemma, s.pos_score AS score FROM a LEFT JOIN lex_synset s USING (synset_id)
+"""
+
+HYPERNYM_ANCESTORS_SQL = """
+WITH RECURSIVE p AS (SELECT synset_id, arg_max(parent_id, ord) AS parent_id FROM lex_hypernym GROUP BY 1),
+starts AS (SELECT DISTINCT synset_id FROM lex_sense WHERE pos = 'n'),
+walk(synset_id, depth, ancestor_id, path) AS (
+  SELECT s.synset_id, 1, p.parent_id, [s.synset_id, p.parent_id]
+  FROM starts s JOIN p ON p.synset_id = s.synset_id WHERE p.parent_id <> s.synset_id
+  UNION ALL
+  SELECT w.synset_id, w.depth + 1, p.parent_id, list_append(w.path, p.parent_id)
+  FROM walk w JOIN p ON p.synset_id = w.ancestor_id WHERE NOT list_contains(w.path, p.parent_id))
+SELECT w.synset_id, CAST(w.depth AS INTEGER) AS depth, w.ancestor_id, s.head AS ancestor_head
+FROM walk w LEFT JOIN lex_synset s ON s.synset_id = w.ancestor_id
+"""
+
+DAILY_REVIEW_ACTIVITY_SQL = """
+WITH d AS (SELECT DISTINCT review_id, business_id, stars, date FROM review
+           WHERE business_id IS NOT NULL AND regexp_matches(substr(date, 1, 10), '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+             AND try_strptime(substr(date, 1, 10), '%Y-%m-%d') IS NOT NULL)
+SELECT business_id, CAST(strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS reviews, CAST(coalesce(sum(stars), 0) AS BIGINT) AS stars_sum
+FROM d GROUP BY 1, 2
+"""
+
 STATEMENTS = {
     "curate_restaurants": CURATE_RESTAURANTS_SQL,
     "curate_restaurant_reviews": CURATE_RESTAURANT_REVIEWS_SQL,
@@ -129,4 +319,24 @@ STATEMENTS = {
     "number_recommendations": NUMBER_RECOMMENDATIONS_SQL,
     "recommend_restaurants_end_to_end": RECOMMEND_RESTAURANTS_END_TO_END_SQL,
     "similar_restaurants": SIMILAR_RESTAURANTS_SQL,
+    "review_letter_tokens": REVIEW_LETTER_TOKENS_SQL,
+    "review_tokens": REVIEW_TOKENS_SQL,
+    "review_whitespace_tokens": REVIEW_WHITESPACE_TOKENS_SQL,
+    "business_review_text": BUSINESS_REVIEW_TEXT_SQL,
+    "top_terms_per_business": TOP_TERMS_PER_BUSINESS_SQL,
+    "visitor_matching_businesses": VISITOR_MATCHING_BUSINESSES_SQL,
+    "visitor_keyword_top_k": VISITOR_KEYWORD_TOP_K_SQL,
+    "city_top_rated": CITY_TOP_RATED_SQL,
+    "review_quality_report": REVIEW_QUALITY_REPORT_SQL,
+    "business_quality_report": BUSINESS_QUALITY_REPORT_SQL,
+    "reviews_of_unknown_businesses": REVIEWS_OF_UNKNOWN_BUSINESSES_SQL,
+    "location_variants_report": LOCATION_VARIANTS_REPORT_SQL,
+    "city_restaurant_summary": CITY_RESTAURANT_SUMMARY_SQL,
+    "business_review_stats": BUSINESS_REVIEW_STATS_SQL,
+    "user_activity_summary": USER_ACTIVITY_SUMMARY_SQL,
+    "recommendation_coverage_by_city": RECOMMENDATION_COVERAGE_BY_CITY_SQL,
+    "word_classes": WORD_CLASSES_SQL,
+    "opinion_scores": OPINION_SCORES_SQL,
+    "hypernym_ancestors": HYPERNYM_ANCESTORS_SQL,
+    "daily_review_activity_stream": DAILY_REVIEW_ACTIVITY_SQL,
 }
