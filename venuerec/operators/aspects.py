@@ -124,50 +124,59 @@ def aspect_sequences(symbols: DataFrame) -> DataFrame:
                     F.col("s.kind").alias("kind"), F.col("s.score").alias("score")))
 
 
-def pair_opinions(sequences: DataFrame) -> DataFrame:
-    """Each aspect mention with its nearest unused eligible opinion word.
-
-    For a mention let L be the nearest eligible opinion in the gap to its
-    left and R the nearest in the gap to its right.  ``shared`` means the left
-    gap holds exactly one eligible word, which the previous mention may
-    already have taken.  The mention takes R when R exists and L is missing
-    or no nearer; takes L when it is strictly nearer and not shared; and
-    otherwise repeats the previous mention's choice of side.
+def _paired_rows(symbols: DataFrame) -> DataFrame:
+    """Every sequence row of every review, each aspect mention with its partner.
+
+    Reviews without symbols keep one row (null position), so per-review
+    results need no join back.  For a mention let L be the nearest eligible
+    opinion in the gap to its left and R the nearest in the gap to its right;
+    ``shared`` means the left gap holds exactly one eligible word, which the
+    previous mention may already have taken.  The mention takes R when R
+    exists and L is missing or no nearer; takes L when it is strictly nearer
+    and not shared; and otherwise repeats the previous mention's side.  "Next"
+    lookups use a descending window so every frame grows from its start and
+    long reviews stay linear.
     """
-    by_review = Window.partitionBy("review_id").orderBy("pos")
-    before = by_review.rowsBetween(Window.unboundedPreceding, -1)
-    after = by_review.rowsBetween(1, Window.unboundedFollowing)
-    upto = by_review.rowsBetween(Window.unboundedPreceding, 0)
-
+    rows = (symbols.select("review_id", "business_id", "stars", F.posexplode_outer("symbols").alias("pos", "s"))
+            .select("review_id", "business_id", "stars", F.col("pos").cast("int").alias("pos"),
+                    F.col("s.kind").alias("kind"), F.col("s.symbol").alias("symbol"), F.col("s.score").alias("score")))
+    asc = Window.partitionBy("review_id").orderBy("pos")
+    before = asc.rowsBetween(Window.unboundedPreceding, -1)
+    upto = asc.rowsBetween(Window.unboundedPreceding, 0)
+    after = Window.partitionBy("review_id").orderBy(F.desc("pos")).rowsBetween(Window.unboundedPreceding, -1)
+
+    mention = F.col("kind") == "aspect"
     eligible = (F.col("kind") == "opinion") & F.col("score").isNotNull()
     cand = F.when(eligible, F.struct(F.col("pos").alias("p"), F.col("symbol").alias("w"), F.col("score").alias("s")))
-    marked = sequences.select(
-        "review_id", "pos", "symbol", "kind",
+    step1 = rows.select(
+        "*",
         F.last(cand, ignorenulls=True).over(before).alias("left_cand"),
-        F.first(cand, ignorenulls=True).over(after).alias("right_cand"),
-        F.coalesce(F.sum(eligible.cast("int")).over(before), F.lit(0)).alias("eligible_before"))
-
-    mentions = marked.where(F.col("kind") == "aspect")
-    prev_pos = F.lag("pos").over(by_review)
-    next_pos = F.lead("pos").over(by_review)
-    gap_count = F.col("eligible_before") - F.coalesce(F.lag("eligible_before").over(by_review), F.lit(0))
-    located = mentions.select(
-        "review_id", "pos", "symbol",
-        F.when(F.col("left_cand.p") > F.coalesce(prev_pos, F.lit(-1)), F.col("left_cand")).alias("L"),
-        F.when(next_pos.isNull() | (F.col("right_cand.p") < next_pos), F.col("right_cand")).alias("R"),
-        (prev_pos.isNotNull() & (gap_count == 1)).alias("shared"))
-
+        F.coalesce(F.sum(eligible.cast("int")).over(before), F.lit(0)).alias("eligible_before"),
+        F.last(F.when(mention, F.col("pos")), ignorenulls=True).over(before).alias("prev_m"),
+        F.last(cand, ignorenulls=True).over(after).alias("right_cand"),
+        F.last(F.when(mention, F.col("pos")), ignorenulls=True).over(after).alias("next_m"))
+    prev_m_eligible = F.last(F.when(mention, F.col("eligible_before")), ignorenulls=True).over(before)
+    step2 = step1.select(
+        "review_id", "business_id", "stars", "pos", "kind", "symbol",
+        F.when(F.col("left_cand.p") > F.coalesce("prev_m", F.lit(-1)), F.col("left_cand")).alias("L"),
+        F.when(F.col("next_m").isNull() | (F.col("right_cand.p") < F.col("next_m")), F.col("right_cand")).alias("R"),
+        (F.col("prev_m").isNotNull() & (F.col("eligible_before") - prev_m_eligible == 1)).alias("shared"))
     l_dist = F.col("pos") - F.col("L.p")
     r_dist = F.col("R.p") - F.col("pos")
-    side = (F.when(F.col("R").isNull(), F.lit(False))
-            .when(F.col("L").isNull(), F.lit(True))
-            .when(r_dist <= l_dist, F.lit(True))
-            .when(~F.col("shared"), F.lit(False)))
-    sided = located.withColumn("took_right", F.last(side, ignorenulls=True).over(upto))
-    prev_right = F.coalesce(F.lag("took_right").over(by_review), F.lit(False))
-    partner = (F.when(F.col("took_right"), F.col("R"))
-               .when(F.col("L").isNotNull() & ~(F.col("shared") & prev_right), F.col("L")))
-    paired = sided.select("review_id", "pos", "symbol", partner.alias("o")).where(F.col("o").isNotNull())
+    side = F.when(mention, F.when(F.col("R").isNull(), F.lit(False))
+                  .when(F.col("L").isNull(), F.lit(True))
+                  .when(r_dist <= l_dist, F.lit(True))
+                  .when(~F.col("shared"), F.lit(False)))
+    step3 = step2.withColumn("took_right", F.last(side, ignorenulls=True).over(upto))
+    prev_right = F.coalesce(F.last(F.when(mention, F.col("took_right")), ignorenulls=True).over(before), F.lit(False))
+    partner = F.when(mention, F.when(F.col("took_right"), F.col("R"))
+                     .when(F.col("L").isNotNull() & ~(F.col("shared") & prev_right), F.col("L")))
+    return step3.select("review_id", "business_id", "stars", "pos", "kind", "symbol", partner.alias("o"))
+
+
+def pair_opinions_from_symbols(symbols: DataFrame) -> DataFrame:
+    """Each aspect mention with its nearest unused eligible opinion word."""
+    paired = _paired_rows(symbols).where(F.col("o").isNotNull())
     return paired.select("review_id", F.col("pos").alias("mention_pos"), F.col("symbol").alias("aspect"),
                          F.col("o.p").alias("opinion_pos"), F.col("o.w").alias("opinion"),
                          F.col("o.s").alias("score"))
@@ -177,13 +186,18 @@ def _weighted(raw: Column) -> Column:
     return F.col("stars").cast("double") * raw
 
 
-def review_aspect_scores(symbols: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Per review, each aspect's mean paired score (0.0 without pairs) times its stars."""
-    means = pairs.groupBy("review_id").agg(
-        *[F.avg(F.when(F.col("aspect") == a, F.col("score"))).alias(f"raw_{a}") for a in lx.ASPECTS])
-    joined = symbols.select("review_id", "business_id", "stars").join(means, "review_id", "left")
-    return joined.select("review_id", "business_id", F.col("stars").cast("int").alias("stars"),
-                         *[_weighted(F.coalesce(F.col(f"raw_{a}"), F.lit(0.0))).alias(a) for a in lx.ASPECTS])
+def review_aspect_scores_from_symbols(symbols: DataFrame) -> DataFrame:
+    """Per review, each aspect's mean paired score (0.0 without pairs) times its stars.
+
+    The per-review aggregate runs on the review_id partitioning of the
+    windows, so it adds no exchange.
+    """
+    rows = _paired_rows(symbols)
+    means = [F.avg(F.when(F.col("symbol") == a, F.col("o.s"))).alias(f"raw_{a}") for a in lx.ASPECTS]
+    per_review = rows.groupBy("review_id").agg(F.first("business_id").alias("business_id"),
+                                               F.first("stars").alias("stars"), *means)
+    return per_review.select("review_id", "business_id", F.col("stars").cast("int").alias("stars"),
+                             *[_weighted(F.coalesce(F.col(f"raw_{a}"), F.lit(0.0))).alias(a) for a in lx.ASPECTS])
 
 
 def aspect_profiles_from_scores(scores: DataFrame) -> DataFrame:
@@ -195,8 +209,7 @@ def aspect_profiles_from_scores(scores: DataFrame) -> DataFrame:
 
 def score_reviews(review: DataFrame, lexicon: dict[str, DataFrame], vocab: DataFrame | None = None) -> DataFrame:
     """``review_aspect_scores`` computed from raw reviews and the lexicon (or a prepared vocabulary)."""
-    symbols = review_symbols(review, lexicon, vocab)
-    return review_aspect_scores(symbols, pair_opinions(aspect_sequences(symbols)))
+    return review_aspect_scores_from_symbols(review_symbols(review, lexicon, vocab))
 
 
 def aspect_profiles(review: DataFrame, lexicon: dict[str, DataFrame]) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from venuerec.functions.text import ENGLISH_STOP_WORDS
+from venuerec.session import new_run_dir
 
 # Parts of speech in the order they are tried.
 POS_ORDER = ("n", "v", "a", "r")
@@ -110,31 +111,46 @@ def chosen_parents(lex_hypernym: DataFrame) -> DataFrame:
             .agg(F.max_by("parent_id", "ord").alias("parent_id")))
 
 
-def hypernym_ancestors(lex_sense: DataFrame, lex_synset: DataFrame, lex_hypernym: DataFrame) -> DataFrame:
-    """Ancestors of every noun synset along last-listed parents, named by head word.
+def ancestor_walks(starts: DataFrame, lex_hypernym: DataFrame, steps_per_round: int = 16) -> DataFrame:
+    """(synset_id, path): the walk from each start synset along last-listed parents.
 
-    A recursive query walks one step per level and stops before a synset that
-    is already on the path, so cycles in the data end the walk.
+    One round appends up to ``steps_per_round`` ancestors with a chain of
+    joins against the chosen-parent table, which is bounded by the lexicon
+    and broadcast, so a round is a single pipelined stage.  A round's result
+    is written under the checkpoint folder to cut lineage, and another round
+    runs only while some walk can still continue, so any depth is followed
+    exactly.  A walk stops at a synset without parents or before a synset
+    already on its path (or the start itself).
     """
-    spark = lex_sense.sparkSession
+    spark = starts.sparkSession
+    parents = chosen_parents(lex_hypernym).select(F.col("synset_id").alias("child"), F.col("parent_id").alias("next"))
+    walks = starts.select("synset_id", F.array().cast("array<string>").alias("path"), F.lit(True).alias("open"))
+    out_dir = new_run_dir(spark, "ancestor-walks")
+    round_no = 0
+    while True:
+        for _ in range(steps_per_round):
+            tip = F.coalesce(F.try_element_at("path", F.lit(-1)), F.col("synset_id"))
+            joined = walks.join(parents, tip == F.col("child"), "left")
+            grows = (F.col("open") & F.col("next").isNotNull() & (F.col("next") != F.col("synset_id"))
+                     & ~F.array_contains("path", F.col("next")))
+            walks = joined.select("synset_id",
+                                  F.when(grows, F.array_append("path", F.col("next"))).otherwise(F.col("path")).alias("path"),
+                                  grows.alias("open"))
+        path = f"{out_dir}/round={round_no}"
+        walks.write.mode("errorifexists").parquet(path)
+        walks = spark.read.parquet(path)
+        if walks.where("open").limit(1).count() == 0:
+            return walks.select("synset_id", "path")
+        round_no += 1
+
+
+def hypernym_ancestors(lex_sense: DataFrame, lex_synset: DataFrame, lex_hypernym: DataFrame) -> DataFrame:
+    """Ancestors of every noun synset along last-listed parents, named by head word."""
     starts = lex_sense.where(F.col("pos") == "n").select("synset_id").distinct()
-    parents = chosen_parents(lex_hypernym)
-    walk = spark.sql(
-        """
-        WITH RECURSIVE walk(synset_id, depth, ancestor_id, path) AS (
-          SELECT s.synset_id, 1, p.parent_id, array(s.synset_id, p.parent_id)
-          FROM {starts} s JOIN {parents} p ON p.synset_id = s.synset_id
-          WHERE p.parent_id <> s.synset_id
-          UNION ALL
-          SELECT w.synset_id, w.depth + 1, p.parent_id, array_append(w.path, p.parent_id)
-          FROM walk w JOIN {parents} p ON p.synset_id = w.ancestor_id
-          WHERE NOT array_contains(w.path, p.parent_id)
-        )
-        SELECT synset_id, depth, ancestor_id FROM walk
-        """, starts=starts, parents=parents)
+    steps = ancestor_walks(starts, lex_hypernym).select("synset_id", F.posexplode("path").alias("i", "ancestor_id"))
     heads = lex_synset.select(F.col("synset_id").alias("ancestor_id"), F.col("head").alias("ancestor_head"))
-    return (walk.join(heads, "ancestor_id", "left")
-            .select("synset_id", F.col("depth").cast("int"), "ancestor_id", "ancestor_head"))
+    return (steps.join(heads, "ancestor_id", "left")
+            .select("synset_id", (F.col("i") + 1).cast("int").alias("depth"), "ancestor_id", "ancestor_head"))
 
 
 def noun_aspects(lex_sense: DataFrame, lex_tag: DataFrame, lex_synset: DataFrame,

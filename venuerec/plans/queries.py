@@ -180,7 +180,7 @@ def aspect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     symbols = aspects.review_symbols(_review(spark, data_dir), _lexicon(spark, data_dir))
-    return aspects.pair_opinions(aspects.aspect_sequences(symbols))
+    return aspects.pair_opinions_from_symbols(symbols)
 
 
 def review_aspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
