@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from venuerec.session import work_root
+from venuerec.session import new_run_dir
 
 
 def top_k_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column],
@@ -37,26 +37,30 @@ def dense_row_ids(df: DataFrame, order_cols: list[Column], id_col: str = "id",
                   partitions: int | None = None) -> DataFrame:
     """Number rows 1..N without gaps in a total order, independent of partitioning.
 
-    The rows are range-partitioned on the order and sorted inside each
-    partition, then checkpointed so the split is fixed even if tasks are
-    retried.  Each partition's row count (one small row per partition) gives
-    its starting offset; a row's id is its offset plus its place inside the
-    partition.  No step moves all rows into one task.  ``order_cols`` must be a
-    total order for the ids to be reproducible.
+    The rows are range-partitioned on the order, sorted inside each partition
+    and written once as Parquet under the session's checkpoint folder, so the
+    split is fixed even if tasks are retried and the input is computed only
+    once.  Each written file holds one consecutive range; files are ordered by
+    their part number (then name), and a row's id is the row count of the files before
+    its own plus its ``_metadata.row_index`` inside the file.  Only one small
+    row per file is combined in one place.  ``order_cols`` must be a total
+    order for the ids to be reproducible.
     """
     spark = df.sparkSession
-    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.repartitionByRange(n, *order_cols)
-               .sortWithinPartitions(*order_cols)
-               .checkpoint(eager=True))
-    tagged = (ordered
-              .withColumn("_part", F.spark_partition_id())
-              .withColumn("_mono", F.monotonically_increasing_id()))
-    counts = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
-    local_index = F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33)
-    numbered = (tagged.join(F.broadcast(offsets), "_part")
-                .withColumn(id_col, (F.col("_offset") + local_index + 1).cast("long")))
-    return numbered.drop("_part", "_mono", "_offset")
+    out = new_run_dir(spark, "numbered")
+    (df.repartitionByRange(n, *order_cols)
+     .sortWithinPartitions(*order_cols)
+     .write.mode("errorifexists").parquet(out))
+    written = spark.read.parquet(out)
+    data_cols = written.columns
+    rows = written.select(*data_cols,
+                          F.regexp_extract(F.col("_metadata.file_name"), r"^part-(\d+)", 1).cast("long").alias("_part"),
+                          F.col("_metadata.file_name").alias("_file"),
+                          F.col("_metadata.row_index").alias("_row"))
+    counts = rows.groupBy("_part", "_file").agg(F.count(F.lit(1)).alias("_rows"))
+    before = Window.orderBy("_part", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", "_file", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    numbered = rows.join(F.broadcast(offsets), ["_part", "_file"]).withColumn(
+        id_col, (F.col("_offset") + F.col("_row") + 1).cast("long"))
+    return numbered.select(id_col, *[c for c in data_cols if c != id_col])
