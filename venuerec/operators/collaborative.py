@@ -148,21 +148,32 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
                           hot_items: dict | None = None) -> DataFrame:
     """Scores of unseen businesses in each user's home city.
 
-    Equal to filtering ``predicted_scores`` by home and unseen, but the home
-    condition is part of the join key, so far fewer pairs are produced.
+    Equal to filtering ``predicted_scores`` by home and unseen, but computed
+    in one join and one aggregate:
+
+    * the home condition is part of the join key, so pairs outside the home
+      city are never produced;
+    * each edge already carries its row total T(a), so no join follows the
+      aggregate;
+    * "seen" needs no anti-join: C(a,a) > 0 for every business a user
+      reviewed, so a reviewed home-city candidate always meets the user's own
+      rating of it in the join (a row with item_b = item_a).
     """
     rated = (ratings.join(homes.select("user_id", "city", "state"), "user_id")
              .select("user_id", F.col("business_id").alias("item_b"), "stars_sum", "city", "state"))
     edges = (co.join(locations.withColumnRenamed("business_id", "item_a"), "item_a")
-             .select("item_a", "item_b", "co_count", "city", "state"))
+             .join(totals, "item_a")
+             .select("item_a", "item_b", "co_count", "row_total", "city", "state"))
     if hot_items is None:
         hot_items = hot_keys(rated, "item_b", hot_key_rows) if hot_key_rows else {}
     joined = salted_join(rated, edges, ["item_b", "city", "state"], "item_b", hot_items, salt_from="user_id")
-    numerators = (joined.groupBy("user_id", "item_a")
-                  .agg(F.sum(F.col("co_count") * F.col("stars_sum")).alias("numerator")))
-    seen = ratings.select("user_id", F.col("business_id").alias("item_a"))
-    unseen = numerators.join(seen, ["user_id", "item_a"], "left_anti")
-    return _scored(unseen, totals)
+    scored = (joined.groupBy("user_id", "item_a")
+              .agg(F.sum(F.col("co_count") * F.col("stars_sum")).alias("numerator"),
+                   F.first("row_total").alias("row_total"),
+                   F.max(F.col("item_b") == F.col("item_a")).alias("seen")))
+    return (scored.where(~F.col("seen"))
+            .select("user_id", F.col("item_a").alias("business_id"),
+                    (F.col("numerator").cast("double") / F.col("row_total").cast("double")).alias("score")))
 
 
 def top_k_recommendations(candidates: DataFrame, k: int) -> DataFrame:
