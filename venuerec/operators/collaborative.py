@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from venuerec.operators.ranking import top_k_per_group
 from venuerec.operators.skew import DEFAULT_HOT_KEY_ROWS, hot_keys, hot_keys_by_column, salted_join
+from venuerec.session import materialize
 
 
 def rating_inputs(review: DataFrame) -> DataFrame:
@@ -184,11 +185,15 @@ def top_k_recommendations(candidates: DataFrame, k: int) -> DataFrame:
 
 def recommend_top_k_home(review: DataFrame, business: DataFrame, k: int = 8,
                          hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
-    """The k best unseen businesses in each user's home city, by item-based CF."""
+    """The k best unseen businesses in each user's home city, by item-based CF.
+
+    The rating matrix feeds five later steps, so it is written once as a
+    table under the checkpoint folder and read back.
+    """
     if k <= 0:
         return review.sparkSession.createDataFrame(
             [], "user_id string, business_id string, predicted_stars double")
-    ratings = rating_matrix(review)
+    ratings = materialize(rating_matrix(review), "rating-matrix")
     hot = (hot_keys_by_column(ratings, ["user_id", "business_id"], hot_key_rows) if hot_key_rows
            else {"user_id": {}, "business_id": {}})
     totals = row_totals(ratings)

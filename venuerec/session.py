@@ -83,3 +83,16 @@ def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
         return []
     names = [str(s.getPath().toString()) for s in fs.listStatus(hadoop_path) if s.isFile()]
     return sorted(n for n in names if n.endswith(suffix) and not os.path.basename(n).startswith(("_", ".")))
+
+
+def materialize(df, label: str):
+    """Write ``df`` once as Parquet under the working root and read it back.
+
+    Used for intermediate tables that several later steps consume: they are
+    computed exactly once, lineage is cut, and a lost executor re-reads the
+    table instead of recomputing it from the raw input.
+    """
+    spark = df.sparkSession
+    path = new_run_dir(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
