@@ -177,6 +177,32 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
                     (F.col("numerator").cast("double") / F.col("row_total").cast("double")).alias("score")))
 
 
+def recommend_from_matrices(ratings: DataFrame, co: DataFrame, business: DataFrame, k: int,
+                            hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Top-k home-city recommendations from a given rating matrix and co-occurrence matrix."""
+    hot = (hot_keys_by_column(ratings, ["business_id"], hot_key_rows) if hot_key_rows else {"business_id": {}})
+    locations = business_locations(business)
+    candidates = home_candidate_scores(ratings, co, row_totals(ratings), home_location(ratings, locations),
+                                       locations, hot_key_rows, hot_items=hot["business_id"])
+    return top_k_recommendations(candidates, k)
+
+
+def cooccurrence_change(before: DataFrame, after: DataFrame) -> DataFrame:
+    """C(after) - C(before) for the users present in either matrix, non-zero pairs only.
+
+    ``before`` and ``after`` are rating matrices (user_id, business_id, n)
+    restricted to the users whose histories changed, so the work is
+    quadratic only in those users' histories.
+    """
+    def pairs(m: DataFrame, sign: int) -> DataFrame:
+        left = m.select("user_id", F.col("business_id").alias("item_a"), F.col("n").alias("n_a"))
+        right = m.select("user_id", F.col("business_id").alias("item_b"), F.col("n").alias("n_b"))
+        return left.join(right, "user_id").select("item_a", "item_b", (F.lit(sign) * F.col("n_a") * F.col("n_b")).alias("d"))
+    return (pairs(after, 1).unionByName(pairs(before, -1))
+            .groupBy("item_a", "item_b").agg(F.sum("d").alias("co_count"))
+            .where(F.col("co_count") != 0))
+
+
 def top_k_recommendations(candidates: DataFrame, k: int) -> DataFrame:
     """Each user's ``k`` highest scores; ties go to the larger business_id."""
     best = top_k_per_group(candidates, ["user_id"], [F.desc("score"), F.desc("business_id")], k)
