@@ -240,3 +240,43 @@ def similar_items(weights: DataFrame, items: DataFrame, n: int = 10) -> DataFram
     ranked = top_k_per_group(pairs, ["item_a"], [F.desc("weight"), F.asc("item_b")], n, rank_col="rank")
     return ranked.select(F.col("item_a").alias("business_id"), F.col("rank").cast("int"),
                          F.col("item_b").alias("similar_id"), "weight", "co_count")
+
+
+def holdout_quality(review: DataFrame, business: DataFrame, k: int = 8,
+                    hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """Hit rate of home-city recommendations against each user's latest review.
+
+    For every user with at least two usable reviews (non-null user, business,
+    stars and date), the latest one (largest date, then review_id) is held
+    out; recommendations are computed from all other reviews, and a user is a
+    hit when the held-out business is among their ``k`` recommendations.
+    Results are per home city (computed on the training reviews): users
+    evaluated, users served with any recommendation, hits and hit rate.  The
+    latest review is chosen with ``max_by``, which aggregates partially, so a
+    very active user never needs all their rows in one task.
+    """
+    usable = (review.select("review_id", "user_id", "business_id", F.col("stars").cast("int").alias("stars"), "date")
+              .where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull()
+                     & F.col("stars").isNotNull() & F.col("date").isNotNull())
+              .dropDuplicates(["review_id"]))
+    latest = (usable.groupBy("user_id")
+              .agg(F.count(F.lit(1)).alias("reviews"),
+                   F.max_by(F.struct("review_id", "business_id"), F.struct("date", "review_id")).alias("h"))
+              .where(F.col("reviews") >= 2)
+              .select("user_id", F.col("h.review_id").alias("held_review"), F.col("h.business_id").alias("held_business")))
+    training = usable.join(latest.select(F.col("held_review").alias("review_id")), "review_id", "left_anti")
+    ratings = materialize(rating_matrix(training), "holdout-ratings")
+    homes = home_location(ratings, business_locations(business))
+    co = item_cooccurrence(ratings, hot_key_rows)
+    recs = recommend_from_matrices(ratings, co, business, k, hot_key_rows)
+    served = recs.select("user_id").distinct().withColumn("served", F.lit(True))
+    hits = (recs.select("user_id", F.col("business_id").alias("held_business"))
+            .join(latest.select("user_id", "held_business"), ["user_id", "held_business"], "left_semi")
+            .select("user_id").distinct().withColumn("hit", F.lit(True)))
+    evaluated = (latest.join(homes.select("user_id", "city", "state"), "user_id")
+                 .join(served, "user_id", "left").join(hits, "user_id", "left"))
+    return (evaluated.groupBy("city", "state")
+            .agg(F.count(F.lit(1)).alias("evaluated"),
+                 F.count("served").alias("served"),
+                 F.count("hit").alias("hits"))
+            .withColumn("hit_rate", F.col("hits") / F.col("evaluated")))

@@ -301,6 +301,24 @@ SELECT business_id, CAST(strptime(substr(date, 1, 10), '%Y-%m-%d') AS DATE) AS d
 FROM d GROUP BY 1, 2
 """
 
+RECOMMENDATION_HOLDOUT_QUALITY_SQL = """
+WITH u AS (SELECT DISTINCT review_id, user_id, business_id, CAST(stars AS INTEGER) AS stars, date FROM review
+           WHERE user_id IS NOT NULL AND business_id IS NOT NULL AND stars IS NOT NULL AND date IS NOT NULL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY date COLLATE "binary" DESC, review_id COLLATE "binary" DESC) AS rk,
+                  count(*) OVER (PARTITION BY user_id) AS reviews FROM u),
+latest AS (SELECT user_id, review_id AS held_review, business_id AS held_business FROM ranked WHERE rk = 1 AND reviews >= 2),
+training AS (SELECT review_id, user_id, business_id, stars FROM u WHERE review_id NOT IN (SELECT held_review FROM latest)),
+""" + _CF_CTES.format(review="training", business="business") + """,
+ev AS (SELECT l.user_id, h.city, h.state,
+              EXISTS (SELECT 1 FROM topk WHERE topk.user_id = l.user_id) AS served,
+              EXISTS (SELECT 1 FROM topk WHERE topk.user_id = l.user_id AND topk.business_id = l.held_business) AS hit
+       FROM latest l JOIN h ON h.user_id = l.user_id)
+SELECT city, state, CAST(count(*) AS BIGINT) AS evaluated, CAST(count(*) FILTER (WHERE served) AS BIGINT) AS served,
+       CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS hits,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS hit_rate
+FROM ev GROUP BY 1, 2
+"""
+
 STATEMENTS = {
     "curate_restaurants": CURATE_RESTAURANTS_SQL,
     "curate_restaurant_reviews": CURATE_RESTAURANT_REVIEWS_SQL,
@@ -319,6 +337,7 @@ STATEMENTS = {
     "number_recommendations": NUMBER_RECOMMENDATIONS_SQL,
     "recommend_restaurants_end_to_end": RECOMMEND_RESTAURANTS_END_TO_END_SQL,
     "similar_restaurants": SIMILAR_RESTAURANTS_SQL,
+    "recommendation_holdout_quality": RECOMMENDATION_HOLDOUT_QUALITY_SQL,
     "review_letter_tokens": REVIEW_LETTER_TOKENS_SQL,
     "review_tokens": REVIEW_TOKENS_SQL,
     "review_whitespace_tokens": REVIEW_WHITESPACE_TOKENS_SQL,

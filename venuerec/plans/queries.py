@@ -127,6 +127,11 @@ def recommend_restaurants_end_to_end(spark: SparkSession, data_dir: str) -> Data
                                                RECOMMENDATIONS_PER_USER, out)
 
 
+def recommendation_holdout_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per home city, how often a user's latest review is among 8 recommendations made without it."""
+    return cf.holdout_quality(_review(spark, data_dir), _business(spark, data_dir), RECOMMENDATIONS_PER_USER)
+
+
 def recommendation_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommendations written as headerless CSV and read back by position."""
     out = new_run_dir(spark, "recommendation-handoff")
