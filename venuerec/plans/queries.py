@@ -232,8 +232,8 @@ def visitor_keyword_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    return search.search_results(_business(spark, data_dir), _review(spark, data_dir),
-                                 _searches(spark, data_dir), _profiles(spark, data_dir))
+    return search.search_results_scored(_business(spark, data_dir), _review(spark, data_dir),
+                                        _searches(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -298,8 +298,15 @@ def city_restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.city_restaurant_summary(_business(spark, data_dir), _review(spark, data_dir))
 
 
+def _restaurant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profiles of restaurants only: a profile depends only on the business's own reviews."""
+    restaurants = curation.curate_restaurants(_business(spark, data_dir)).select("business_id")
+    reviews = _review(spark, data_dir).join(restaurants, "business_id", "left_semi")
+    return aspects.aspect_profiles(reviews, _lexicon(spark, data_dir))
+
+
 def cuisine_aspect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.cuisine_aspect_summary(_business(spark, data_dir), _profiles(spark, data_dir))
+    return reports.cuisine_aspect_summary(_business(spark, data_dir), _restaurant_profiles(spark, data_dir))
 
 
 def recommendation_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,7 +334,7 @@ def top_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def aspect_leaders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.aspect_leaders_by_city(_business(spark, data_dir), _profiles(spark, data_dir))
+    return reports.aspect_leaders_by_city(_business(spark, data_dir), _restaurant_profiles(spark, data_dir))
 
 
 # ------------------------------------------------------------------ feeds
