@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from venuerec.functions.text import letter_tokens, without_stop_words
 from venuerec.operators import lexicon as lx
-from venuerec.operators.curation import distinct_reviews
+from venuerec.operators.curation import distinct_reviews, reviews_with_text
 from venuerec.session import new_run_dir, path_exists
 
 # Vocabulary joins are broadcast only while the lexicon can produce at most
@@ -81,7 +81,7 @@ def review_tokens(review: DataFrame) -> DataFrame:
 
 def _token_rows(review: DataFrame) -> DataFrame:
     """(review_id, business_id, stars, tpos, token) for every token of every row with text."""
-    return (review.where(F.col("text").isNotNull())
+    return (reviews_with_text(review)
             .select("review_id", "business_id", "stars",
                     F.posexplode(letter_tokens(F.col("text"))).alias("tpos", "token")))
 

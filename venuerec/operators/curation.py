@@ -33,6 +33,16 @@ def filter_category(business: DataFrame, needle: str = RESTAURANT_NEEDLE) -> Dat
     return business.where(text.contains(needle))
 
 
+def filter_location(business: DataFrame, city: str, state: str) -> DataFrame:
+    """Businesses in exactly this city and state (case and spaces matter; null never matches)."""
+    return business.where((F.col("city") == F.lit(city)) & (F.col("state") == F.lit(state)))
+
+
+def reviews_with_text(review: DataFrame) -> DataFrame:
+    """The (business_id, stars, text) of reviews that have text, as text scoring reads them."""
+    return review.select("review_id", "business_id", "stars", "text").where(F.col("text").isNotNull())
+
+
 def curate_restaurants(business: DataFrame) -> DataFrame:
     """The restaurant table that later jobs read: matching rows, all columns unchanged."""
     return filter_category(business, RESTAURANT_NEEDLE)
