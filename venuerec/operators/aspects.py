@@ -40,7 +40,7 @@ from venuerec.session import new_run_dir, path_exists
 MAX_BROADCAST_FORMS = 5_000_000
 
 
-_PREPARED_VOCABULARIES: dict[tuple, str] = {}
+_PREPARED_VOCABULARIES: dict[tuple, tuple[str, bool]] = {}
 
 
 def bounded_vocabulary(lexicon: dict[str, DataFrame]) -> DataFrame:
@@ -51,20 +51,22 @@ def bounded_vocabulary(lexicon: dict[str, DataFrame]) -> DataFrame:
     application that pass the same lexicon (matched by the tables' plans).
     The number of forms is at most ``FORMS_PER_LEMMA`` per sense row plus one
     per irregular form; the broadcast hint is given only when that bound,
-    checked with one small aggregate, is below ``MAX_BROADCAST_FORMS``.
+    checked with one small aggregate when the vocabulary is built, is below
+    ``MAX_BROADCAST_FORMS``.
     """
     spark = lexicon["lex_sense"].sparkSession
     key = (spark.sparkContext.applicationId,) + tuple(lexicon[n].semanticHash() for n in sorted(lexicon))
-    path = _PREPARED_VOCABULARIES.get(key)
-    if path is None or not path_exists(spark, path):
+    prepared = _PREPARED_VOCABULARIES.get(key)
+    if prepared is None or not path_exists(spark, prepared[0]):
         path = new_run_dir(spark, "vocabulary")
         lx.vocabulary(lexicon).write.mode("errorifexists").parquet(path)
-        _PREPARED_VOCABULARIES[key] = path
+        sizes = (lexicon["lex_sense"].agg((F.count(F.lit(1)) * lx.FORMS_PER_LEMMA).alias("n"))
+                 .unionByName(lexicon["lex_exception"].agg(F.count(F.lit(1)).alias("n"))).collect())
+        prepared = (path, sum(r["n"] for r in sizes) <= MAX_BROADCAST_FORMS)
+        _PREPARED_VOCABULARIES[key] = prepared
+    path, small = prepared
     vocab = spark.read.parquet(path)
-    sizes = (lexicon["lex_sense"].agg((F.count(F.lit(1)) * lx.FORMS_PER_LEMMA).alias("n"))
-             .unionByName(lexicon["lex_exception"].agg(F.count(F.lit(1)).alias("n"))).collect())
-    bound = sum(r["n"] for r in sizes)
-    return F.broadcast(vocab) if bound <= MAX_BROADCAST_FORMS else vocab
+    return F.broadcast(vocab) if small else vocab
 
 
 def review_letter_tokens(review: DataFrame) -> DataFrame:
