@@ -12,6 +12,8 @@ are part of what is checked.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,9 +104,19 @@ def write_profiles(profiles: DataFrame, out: str) -> None:
 
 def serving_table_job(spark: SparkSession, business: DataFrame, review: DataFrame,
                       lexicon: dict[str, DataFrame], k: int, out: str) -> DataFrame:
-    """Recommend, profile, hand both over as CSV, then export the numbered serving table."""
-    recs = hand_off_recommendations(spark, cf.recommend_top_k_home(review, business, k), f"{out}/recommendations")
-    write_profiles(aspects.aspect_profiles(review, lexicon), f"{out}/profiles")
+    """Recommend, profile, hand both over as CSV, then export the numbered serving table.
+
+    The recommendation and profile jobs do not depend on each other, so they
+    are submitted together from two threads and Spark schedules their stages
+    side by side.
+    """
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        recs_done = pool.submit(hand_off_recommendations, spark, cf.recommend_top_k_home(review, business, k),
+                                f"{out}/recommendations")
+        profiles_done = pool.submit(lambda: write_profiles(aspects.aspect_profiles(review, lexicon),
+                                                           f"{out}/profiles"))
+        recs = recs_done.result()
+        profiles_done.result()
     profiles = files.read_csv_typed(spark, f"{out}/profiles", PROFILE_CSV_SCHEMA)
     table = serving.serving_table(business, recs, profiles)
     files.export_csv(table, f"{out}/serving", ["id"])
