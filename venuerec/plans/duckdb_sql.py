@@ -319,6 +319,31 @@ SELECT city, state, CAST(count(*) AS BIGINT) AS evaluated, CAST(count(*) FILTER
 FROM ev GROUP BY 1, 2
 """
 
+# The serving table given the aspect profiles as an extra view named ``profiles``
+# (business_id, ave_stars, food, environment, service, price).
+_SERVING_ROWS = """,
+j AS (SELECT b.address, b.business_id AS businessId, b.name AS businessName, b.categories, b.city,
+             'food' AS feature1, 'environment' AS feature2, 'service' AS feature3, 'price' AS feature4,
+             b.postal_code AS postalCode, p.ave_stars AS stars, b.state, t.user_id AS userId,
+             p.food AS score1, p.environment AS score2, p.service AS score3, p.price AS score4
+      FROM topk t JOIN business b ON b.business_id = t.business_id JOIN profiles p ON p.business_id = t.business_id)
+SELECT CAST(row_number() OVER (ORDER BY userId, stars DESC NULLS LAST, businessId) AS BIGINT) AS id, * FROM j
+"""
+
+SERVING_TABLE_GIVEN_PROFILES_SQL = _cf() + _SERVING_ROWS
+
+# The same on curated restaurants and restaurant reviews (profiles from restaurant reviews).
+SERVING_TABLE_CURATED_GIVEN_PROFILES_SQL = _cf(_RESTAURANT_REVIEWS, _RESTAURANTS) + \
+    _SERVING_ROWS.replace("JOIN business b", f"JOIN {_RESTAURANTS} b")
+
+# Signed-in users' first 8 serving rows, given the serving table as a view named ``serving``.
+USER_LOGIN_RECOMMENDATIONS_GIVEN_SERVING_SQL = """
+SELECT userId AS user_id, CAST(rk AS INTEGER) AS rank, businessId AS business_id, businessName AS name, address
+FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY id) AS rk FROM serving
+      WHERE userId IN (SELECT user_id FROM user_login WHERE user_id IS NOT NULL))
+WHERE rk <= 8
+"""
+
 STATEMENTS = {
     "curate_restaurants": CURATE_RESTAURANTS_SQL,
     "curate_restaurant_reviews": CURATE_RESTAURANT_REVIEWS_SQL,

@@ -95,7 +95,8 @@ VISITOR_SCHEMA = T.StructType([f for f in SERVING_SCHEMA.fields if f.name not in
 def read_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a CSV file written by ``export_csv`` (header, quoted multi-line values)."""
     return (spark.read.schema(schema).option("header", "true").option("escape", '"')
-            .option("multiLine", "true").csv(path))
+            .option("nullValue", files.CSV_NULL).option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false").option("multiLine", "true").csv(path))
 
 
 def write_profiles(profiles: DataFrame, out: str) -> None:
