@@ -47,6 +47,10 @@ def test_single_visitor_search_export(spark, sf001, scratch_dir):
     with pytest.raises(Exception):
         jobs.visitor_search_job(spark, business, review, profiles, search.city, search.state,
                                 search.keywords, search.k, out)
+    scored = jobs.visitor_search_job(spark, business, review, None, search.city, search.state,
+                                     search.keywords, search.k, f"{scratch_dir}/visitor-scored",
+                                     lexicon=load_lexicon(spark, sf001))
+    assert sorted(map(tuple, scored.collect())) == sorted(map(tuple, got.collect()))
 
 
 def test_inferred_feed_schema_keeps_nested_fields(spark, sf001):

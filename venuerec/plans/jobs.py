@@ -132,11 +132,20 @@ def curated_serving_table_job(spark: SparkSession, business: DataFrame, review:
     return serving_table_job(spark, restaurants, reviews, lexicon, k, f"{out}/chain")
 
 
-def visitor_search_job(spark: SparkSession, business: DataFrame, review: DataFrame, profiles: DataFrame,
-                       city: str, state: str, keywords: str, k: int, out: str) -> DataFrame:
-    """Answer one visitor search and export it as one CSV file, best-rated first."""
+def visitor_search_job(spark: SparkSession, business: DataFrame, review: DataFrame, profiles: DataFrame | None,
+                       city: str, state: str, keywords: str, k: int, out: str,
+                       lexicon: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Answer one visitor search and export it as one CSV file, best-rated first.
+
+    Without a profile table (``profiles`` None) the lexicon is used to score
+    only the reviews of businesses that can appear in the answer, which for
+    one city and a few keywords is a small share of all reviews.
+    """
     one = search.single_search(spark, city, state, keywords, k)
-    result = search.search_results(business, review, one, profiles).drop("search_id")
+    if profiles is None:
+        result = search.search_results_scored(business, review, one, lexicon).drop("search_id")
+    else:
+        result = search.search_results(business, review, one, profiles).drop("search_id")
     files.export_csv(result, out, [F.desc("stars"), F.asc("businessId")])
     return read_export(spark, out, VISITOR_SCHEMA)
 
