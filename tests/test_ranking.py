@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from venuerec.operators.ranking import dense_row_ids, top_k_per_group
+from venuerec.operators.ranking import dense_row_ids, top_k, top_k_per_group
 
 
 def test_dense_ids_match_a_global_row_number(spark):
@@ -33,3 +33,10 @@ def test_top_k_per_group_with_row_limits(spark):
     got = sorted((r.g, r.v, r.rank) for r in
                  top_k_per_group(df, ["g"], [F.desc("v")], F.col("k") + 1, rank_col="rank").collect())
     assert got == [("a", 2, 2), ("a", 3, 1), ("b", 5, 1)]
+
+
+def test_global_top_k(spark):
+    df = spark.createDataFrame([(i, float(i % 7)) for i in range(50)], "id int, v double")
+    got = [r.id for r in top_k(df, [F.desc("v"), F.asc("id")], 3).collect()]
+    assert got == [6, 13, 20]
+    assert top_k(df, [F.desc("v")], 0).count() == 0

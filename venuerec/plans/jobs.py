@@ -137,11 +137,14 @@ def visitor_search_job(spark: SparkSession, business: DataFrame, review: DataFra
                        lexicon: dict[str, DataFrame] | None = None) -> DataFrame:
     """Answer one visitor search and export it as one CSV file, best-rated first.
 
-    Without a profile table (``profiles`` None) the lexicon is used to score
-    only the reviews of businesses that can appear in the answer, which for
-    one city and a few keywords is a small share of all reviews.
+    Businesses are filtered to the city first and only their reviews are
+    tokenized.  Without a profile table (``profiles`` None) the lexicon is
+    used to score only the reviews of businesses that can appear in the
+    answer, which for one city and a few keywords is a small share.
     """
     one = search.single_search(spark, city, state, keywords, k)
+    business = curation.filter_location(business, city, state)
+    review = review.join(business.select("business_id"), "business_id", "left_semi")
     if profiles is None:
         result = search.search_results_scored(business, review, one, lexicon).drop("search_id")
     else:

@@ -13,7 +13,6 @@ read from the session; only when it is unset (local runs, tests) does
 
 from __future__ import annotations
 
-import os
 import uuid
 
 from pyspark.sql import SparkSession
@@ -57,14 +56,6 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python file APIs can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the file system Spark uses for it."""
@@ -74,16 +65,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hadoop_path))
 
 
-def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
-    """Data files directly under a folder, sorted by name."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hadoop_path):
-        return []
-    names = [str(s.getPath().toString()) for s in fs.listStatus(hadoop_path) if s.isFile()]
-    return sorted(n for n in names if n.endswith(suffix) and not os.path.basename(n).startswith(("_", ".")))
-
 
 def materialize(df, label: str):
     """Write ``df`` once as Parquet under the working root and read it back.
