@@ -24,3 +24,34 @@ def test_serving_table_curated(spark, sf001):
     profiles = queries.restaurant_aspect_profiles(spark, sf001).toPandas()
     want = duckdb_frame(sf001, duckdb_sql.SERVING_TABLE_CURATED_GIVEN_PROFILES_SQL, {"profiles": profiles})
     assert_same_rows(queries.serving_table_curated(spark, sf001), want)
+
+
+def test_profile_consumers(spark, sf001):
+    profiles = queries.aspect_profiles(spark, sf001)
+    frames = {"profiles": profiles.toPandas()}
+    cases = [(queries.visitor_search_results, duckdb_sql.VISITOR_SEARCH_RESULTS_GIVEN_PROFILES_SQL),
+             (queries.cuisine_aspect_summary, duckdb_sql.CUISINE_ASPECT_SUMMARY_GIVEN_PROFILES_SQL),
+             (queries.aspect_leaders_by_city, duckdb_sql.ASPECT_LEADERS_BY_CITY_GIVEN_PROFILES_SQL),
+             (queries.aspect_histogram, duckdb_sql.ASPECT_HISTOGRAM_GIVEN_PROFILES_SQL)]
+    for query, sql in cases:
+        assert_same_rows(query(spark, sf001), duckdb_frame(sf001, sql, frames))
+
+
+def test_cuisine_filtered_recommendations(spark, sf001):
+    table = queries.serving_table(spark, sf001)
+    logins = load(spark, sf001, "user_login")
+    want = duckdb_frame(sf001, duckdb_sql.CUISINE_FILTERED_RECOMMENDATIONS_GIVEN_SERVING_SQL,
+                        {"serving": table.toPandas()})
+    got = serving.filter_cuisine(serving.user_recommendations(table, logins), logins, load(spark, sf001, "business"))
+    assert_same_rows(got, want)
+
+
+def test_reach_estimates_within_five_percent(spark, sf001):
+    exact = duckdb_frame(sf001, "SELECT business_id, count(DISTINCT user_id) AS n FROM review "
+                                "WHERE business_id IS NOT NULL GROUP BY 1")
+    want = dict(zip(exact.business_id, exact.n))
+    got = {r.business_id: r.reviewers_est for r in queries.business_reach_approx(spark, sf001).collect()}
+    assert set(got) == set(want)
+    for b, n in want.items():
+        assert (got[b] == 0) == (n == 0)
+        assert abs(got[b] - n) <= 0.05 * n

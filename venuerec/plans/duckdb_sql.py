@@ -337,13 +337,74 @@ SERVING_TABLE_CURATED_GIVEN_PROFILES_SQL = _cf(_RESTAURANT_REVIEWS, _RESTAURANTS
     _SERVING_ROWS.replace("JOIN business b", f"JOIN {_RESTAURANTS} b")
 
 # Signed-in users' first 8 serving rows, given the serving table as a view named ``serving``.
-USER_LOGIN_RECOMMENDATIONS_GIVEN_SERVING_SQL = """
+USER_LOGIN_RECOMMENDATIONS_GIVEN_SERVING_SQL = _USER_PAGES = """
 SELECT userId AS user_id, CAST(rk AS INTEGER) AS rank, businessId AS business_id, businessName AS name, address
 FROM (SELECT *, row_number() OVER (PARTITION BY userId ORDER BY id) AS rk FROM serving
       WHERE userId IN (SELECT user_id FROM user_login WHERE user_id IS NOT NULL))
 WHERE rk <= 8
 """
 
+# Visitor search answers given the aspect profiles as a view named ``profiles``.
+VISITOR_SEARCH_RESULTS_GIVEN_PROFILES_SQL = "WITH " + _KEYWORDS + """,
+c AS (SELECT mb.search_id, s.k, b.* FROM mb
+      JOIN s ON s.search_id = mb.search_id
+      JOIN business b ON b.business_id = mb.business_id AND b.city = s.city AND b.state = s.state
+      WHERE b.business_id IN (SELECT business_id FROM profiles))
+SELECT c.search_id, c.address, c.business_id AS businessId, c.name AS businessName, c.categories, c.city,
+       'food' AS feature1, 'environment' AS feature2, 'service' AS feature3, 'price' AS feature4,
+       c.postal_code AS postalCode, c.stars, c.state, p.food AS score1, p.environment AS score2,
+       p.service AS score3, p.price AS score4
+FROM (SELECT *, row_number() OVER (PARTITION BY search_id ORDER BY stars DESC, business_id) AS rk FROM c) c
+JOIN profiles p ON p.business_id = c.business_id
+WHERE rk <= k
+"""
+
+_CATEGORY_ITEMS = """(SELECT DISTINCT business_id, item AS category FROM (
+  SELECT business_id, regexp_replace(unnest(string_split(categories, ',')), '^\\s+|\\s+$', '', 'g') AS item
+  FROM business WHERE categories IS NOT NULL) WHERE item <> '')"""
+
+# Recommendations narrowed to the cuisines of each login, given ``serving``.
+CUISINE_FILTERED_RECOMMENDATIONS_GIVEN_SERVING_SQL = f"""
+WITH ur AS ({_USER_PAGES}),
+req AS (SELECT DISTINCT login_id, user_id, lower(c) AS cuisine FROM (
+          SELECT login_id, user_id,
+                 regexp_replace(unnest(string_split(cuisines, ',')), '^\\s+|\\s+$', '', 'g') AS c
+          FROM user_login WHERE user_id IS NOT NULL AND cuisines IS NOT NULL) WHERE c <> ''),
+cats AS (SELECT DISTINCT business_id, lower(category) AS cuisine FROM {_CATEGORY_ITEMS})
+SELECT DISTINCT req.login_id, ur.user_id, ur.rank, ur.business_id, ur.name
+FROM req JOIN ur ON ur.user_id = req.user_id
+JOIN cats ON cats.business_id = ur.business_id AND cats.cuisine = req.cuisine
+"""
+
+# Category averages over profiled restaurants, given ``profiles``.
+CUISINE_ASPECT_SUMMARY_GIVEN_PROFILES_SQL = f"""
+WITH rp AS (SELECT p.* FROM profiles p JOIN {_RESTAURANTS} r USING (business_id))
+SELECT ci.category, CAST(count(DISTINCT rp.business_id) AS BIGINT) AS businesses, avg(rp.food) AS food,
+       avg(rp.environment) AS environment, avg(rp.service) AS service, avg(rp.price) AS price
+FROM rp JOIN {_CATEGORY_ITEMS} ci USING (business_id) GROUP BY 1
+"""
+
+# The best five located restaurants per city and aspect, given ``profiles``.
+ASPECT_LEADERS_BY_CITY_GIVEN_PROFILES_SQL = f"""
+WITH rp AS (SELECT r.city, r.state, p.* FROM profiles p JOIN {_RESTAURANTS} r USING (business_id)
+            WHERE r.city IS NOT NULL AND r.state IS NOT NULL),
+x AS (SELECT city, state, 'food' AS aspect, business_id, food AS score FROM rp
+      UNION ALL SELECT city, state, 'environment', business_id, environment FROM rp
+      UNION ALL SELECT city, state, 'service', business_id, service FROM rp
+      UNION ALL SELECT city, state, 'price', business_id, price FROM rp)
+SELECT city, state, aspect, CAST(rk AS INTEGER) AS rank, business_id, score FROM (
+  SELECT *, row_number() OVER (PARTITION BY city, state, aspect ORDER BY score DESC, business_id) AS rk
+  FROM x WHERE score IS NOT NULL) WHERE rk <= 5
+"""
+
+# Chart rows per profile, given ``profiles``.
+ASPECT_HISTOGRAM_GIVEN_PROFILES_SQL = """
+SELECT business_id, 1 AS ord, 'food' AS aspect, food AS score FROM profiles
+UNION ALL SELECT business_id, 2, 'environment', environment FROM profiles
+UNION ALL SELECT business_id, 3, 'service', service FROM profiles
+UNION ALL SELECT business_id, 4, 'price', price FROM profiles
+"""
+
 STATEMENTS = {
     "curate_restaurants": CURATE_RESTAURANTS_SQL,
     "curate_restaurant_reviews": CURATE_RESTAURANT_REVIEWS_SQL,
