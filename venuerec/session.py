@@ -25,6 +25,19 @@ RECOMMENDED_CONF = {
     "spark.ui.enabled": "false",
 }
 
+# Settings for large inputs: start with many shuffle partitions and let AQE
+# merge them towards the advisory size (it can merge but not split, apart from
+# skewed join partitions); keep streaming de-duplication state in RocksDB so
+# it can exceed executor memory.  Pass as ``conf`` to ``build_session``.
+LARGE_SCALE_CONF = {
+    "spark.sql.shuffle.partitions": "4000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
 
 def build_session(app_name: str = "venuerec", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
