@@ -56,43 +56,52 @@ def dedupe_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per business and category item (trimmed, case kept), for cuisine filters."""
     return curation.business_categories(_business(spark, data_dir))
 
 
 # ------------------------------------------------- collaborative filtering
 
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review count and star sum for every (user, business) pair that has usable reviews."""
     return cf.rating_matrix(_review(spark, data_dir))
 
 
 def user_histories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's reviewed businesses with stars, sorted, repeat reviews kept."""
     return cf.interaction_lists(_review(spark, data_dir), by="user")
 
 
 def business_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business's reviewers with stars, sorted, repeat reviews kept."""
     return cf.interaction_lists(_review(spark, data_dir), by="business")
 
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often two businesses share reviewers, weighted by review counts, diagonal included."""
     return cf.item_cooccurrence(cf.rating_matrix(_review(spark, data_dir)))
 
 
 def cooccurrence_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Co-occurrence divided by its row total: the weight one business gives another."""
     ratings = cf.rating_matrix(_review(spark, data_dir))
     return cf.cooccurrence_weights(cf.item_cooccurrence(ratings), cf.row_totals(ratings))
 
 
 def predicted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's affinity for every business co-occurring with one they reviewed."""
     ratings = cf.rating_matrix(_review(spark, data_dir))
     return cf.predicted_scores(ratings, cf.item_cooccurrence(ratings), cf.row_totals(ratings))
 
 
 def home_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's most-reviewed (city, state), with its vote count."""
     ratings = cf.rating_matrix(_review(spark, data_dir))
     return cf.home_location(ratings, cf.business_locations(_business(spark, data_dir)))
 
 
 def home_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of the unseen businesses in each user's home city, before the top-k cut."""
     ratings = cf.rating_matrix(_review(spark, data_dir))
     locations = cf.business_locations(_business(spark, data_dir))
     return cf.home_candidate_scores(ratings, cf.item_cooccurrence(ratings), cf.row_totals(ratings),
@@ -107,6 +116,7 @@ def recommend_top_k_home(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 8-per-user recommendations numbered 1..N in a fixed order for bulk loading."""
     recs = cf.recommend_top_k_home(_review(spark, data_dir), _business(spark, data_dir),
                                    RECOMMENDATIONS_PER_USER)
     numbered = dense_row_ids(recs, [F.asc("user_id"), F.desc("predicted_stars"), F.desc("business_id")])
@@ -114,6 +124,7 @@ def number_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each restaurant, the ten restaurants its reviewers weigh highest ('people also liked')."""
     ratings = cf.rating_matrix(_review(spark, data_dir))
     weights = cf.cooccurrence_weights(cf.item_cooccurrence(ratings), cf.row_totals(ratings))
     restaurants = curation.curate_restaurants(_business(spark, data_dir))
@@ -147,48 +158,58 @@ def _lexicon(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def review_letter_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's lower-case runs of a-z, in order."""
     return aspects.review_letter_tokens(_review(spark, data_dir))
 
 
 def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's letter tokens without English stop words."""
     return aspects.review_tokens(_review(spark, data_dir))
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's tokens replaced by lexicon base forms; unknown words dropped."""
     return aspects.lemmatize_tokens(_review(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lexicon lemma classed as aspect noun, opinion word or other."""
     lex = _lexicon(spark, data_dir)
     return lx.word_classes(lex["lex_sense"], lex["lex_tag"])
 
 
 def hypernym_ancestors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each noun synset's ancestors along last-listed parents, with their head words."""
     lex = _lexicon(spark, data_dir)
     return lx.hypernym_ancestors(lex["lex_sense"], lex["lex_synset"], lex["lex_hypernym"])
 
 
 def noun_aspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The aspect (food, environment, service, price) of each aspect noun."""
     lex = _lexicon(spark, data_dir)
     return lx.noun_aspects(lex["lex_sense"], lex["lex_tag"], lex["lex_synset"], lex["lex_hypernym"])
 
 
 def opinion_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positive score of each word that can serve as an opinion."""
     lex = _lexicon(spark, data_dir)
     return lx.opinion_scores(lex["lex_sense"], lex["lex_synset"])
 
 
 def aspect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review rewritten as its ordered aspect labels and opinion words."""
     symbols = aspects.review_symbols(_review(spark, data_dir), _lexicon(spark, data_dir))
     return aspects.aspect_sequences(symbols).select("review_id", "pos", "symbol", "kind")
 
 
 def pair_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each aspect mention paired with its nearest unused opinion word."""
     symbols = aspects.review_symbols(_review(spark, data_dir), _lexicon(spark, data_dir))
     return aspects.pair_opinions_from_symbols(symbols)
 
 
 def review_aspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per review, star-weighted food, environment, service and price scores."""
     return aspects.score_reviews(_review(spark, data_dir), _lexicon(spark, data_dir))
 
 
@@ -216,27 +237,33 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def review_whitespace_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review's lower-cased text split at white space, punctuation kept."""
     return search.review_whitespace_tokens(_review(spark, data_dir))
 
 
 def business_review_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All review text of each business as one lower-cased document."""
     return search.business_review_text(_review(spark, data_dir))
 
 
 def visitor_matching_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each visitor search, the businesses whose reviews contain one of its keywords."""
     return search.matching_businesses(_review(spark, data_dir), _searches(spark, data_dir))
 
 
 def visitor_keyword_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each visitor search, the k best-rated keyword matches in its city, ranked."""
     return search.keyword_top_k(_business(spark, data_dir), _review(spark, data_dir), _searches(spark, data_dir))
 
 
 def visitor_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each visitor search, the k best-rated profiled matches in its city with aspect scores."""
     return search.search_results(_business(spark, data_dir), _review(spark, data_dir),
                                  _searches(spark, data_dir), _profiles(spark, data_dir))
 
 
 def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-rated restaurants of every (city, state), a keyword-free fallback."""
     return serving.city_top_rated(_business(spark, data_dir))
 
 
@@ -263,38 +290,46 @@ def serving_table_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def user_login_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For users who sign in, their first 8 serving rows with name and address."""
     return serving.user_recommendations(_serving(spark, data_dir), load(spark, data_dir, "user_login"))
 
 
 def cuisine_filtered_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each login's recommendations narrowed to the cuisines it chose."""
     logins = load(spark, data_dir, "user_login")
     user_recs = serving.user_recommendations(_serving(spark, data_dir), logins)
     return serving.filter_cuisine(user_recs, logins, _business(spark, data_dir))
 
 
 def aspect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chart data: one row per aspect of each business profile."""
     return serving.aspect_histogram(_profiles(spark, data_dir))
 
 
 # ---------------------------------------------------------------- reports
 
 def review_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per data-quality check over the review table."""
     return reports.review_quality_report(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def business_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failures per data-quality check over the business table."""
     return reports.business_quality_report(_business(spark, data_dir))
 
 
 def reviews_of_unknown_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business ids that reviews reference but the business table lacks."""
     return reports.reviews_of_unknown_businesses(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def location_variants_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cities spelled in several ways (case, spaces) that split exact comparisons."""
     return reports.location_variants_report(_business(spark, data_dir))
 
 
 def city_restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (city, state): restaurants, their reviews and reviewers, mean stars."""
     return reports.city_restaurant_summary(_business(spark, data_dir), _review(spark, data_dir))
 
 
@@ -306,10 +341,12 @@ def _restaurant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cuisine_aspect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean aspect scores per cuisine category of profiled restaurants."""
     return reports.cuisine_aspect_summary(_business(spark, data_dir), _restaurant_profiles(spark, data_dir))
 
 
 def recommendation_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per home city: users, users served, recommendations made."""
     business, review = _business(spark, data_dir), _review(spark, data_dir)
     ratings = cf.rating_matrix(review)
     homes = cf.home_location(ratings, cf.business_locations(business))
@@ -318,33 +355,40 @@ def recommendation_coverage_by_city(spark: SparkSession, data_dir: str) -> DataF
 
 
 def business_review_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per listed business: actual review volume, reviewers, mean stars and date range."""
     return reports.business_review_stats(_business(spark, data_dir), _review(spark, data_dir))
 
 
 def user_activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per user: reviews, businesses, cities, repeat reviews and activity span."""
     return reports.user_activity_summary(_review(spark, data_dir), _business(spark, data_dir))
 
 
 def business_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct reviewers per business (HyperLogLog++, 1% relative error)."""
     return reports.business_reach_approx(_review(spark, data_dir))
 
 
 def top_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word-cloud data: each business's ten most frequent review words."""
     return reports.top_terms_per_business(_review(spark, data_dir))
 
 
 def aspect_leaders_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (city, state) and aspect, the five best-scoring restaurants."""
     return reports.aspect_leaders_by_city(_business(spark, data_dir), _restaurant_profiles(spark, data_dir))
 
 
 # ------------------------------------------------------------------ feeds
 
 def parse_business_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw business feed lines under the business fields; mistyped values null."""
     parsed = feeds.parse_business_feed(load(spark, data_dir, "business_feed"))
     return parsed.drop("received_at")
 
 
 def validate_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw review feed line judged valid or not, with the first failing reason."""
     judged = feeds.validate_review_feed(load(spark, data_dir, "review_feed"))
     return judged.select("line_no", "review_id", "valid", "reason")
 
@@ -383,43 +427,51 @@ def _staged(spark: SparkSession, data_dir: str, table: str, label: str, order=No
 
 
 def review_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The review table after streaming the review feed in, with checkpointed progress."""
     landing, work = _staged(spark, data_dir, "review_feed", "review-feed-stream", [F.col("line_no")])
     return streams.review_feed_stream(spark, _review(spark, data_dir), landing, work)
 
 
 def business_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business table after streaming the business feed in, with checkpointed progress."""
     landing, work = _staged(spark, data_dir, "business_feed", "business-feed-stream", [F.col("line_no")])
     return streams.business_feed_stream(spark, _business(spark, data_dir), landing, work)
 
 
 def daily_review_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running (business, day) review counts and star sums from a review stream."""
     landing, work = _staged(spark, data_dir, "review", "daily-activity-stream")
     return streams.daily_review_activity_stream(spark, landing, work)
 
 
 def curate_reviews_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restaurant reviews appended once each as reviews stream in."""
     landing, work = _staged(spark, data_dir, "review", "curate-reviews-stream")
     return streams.curate_reviews_stream(spark, _business(spark, data_dir), landing, work)
 
 
 def aspect_profiles_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Aspect profiles kept current from per-batch partial sums of a review stream."""
     landing, work = _staged(spark, data_dir, "review", "aspect-profiles-stream")
     return streams.aspect_profiles_incremental(spark, _lexicon(spark, data_dir), landing, work)
 
 
 def recommendations_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Home-city recommendations refreshed after each micro-batch of a review stream."""
     landing, work = _staged(spark, data_dir, "review", "recommendations-stream")
     return streams.recommendations_incremental(spark, _business(spark, data_dir), landing, work,
                                                RECOMMENDATIONS_PER_USER)
 
 
 def visitor_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visitor searches answered once each as they stream in."""
     landing, work = _staged(spark, data_dir, "visitor_search", "visitor-search-stream")
     return streams.visitor_search_stream(spark, _business(spark, data_dir), _review(spark, data_dir),
                                          _profiles(spark, data_dir), landing, work)
 
 
 def login_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ins served once each with their user's recommendations as they stream in."""
     landing, work = _staged(spark, data_dir, "user_login", "login-stream")
     user_recs = serving.user_recommendations(_serving(spark, data_dir), load(spark, data_dir, "user_login"))
     return streams.login_recommendation_stream(spark, user_recs, landing, work)
