@@ -2,7 +2,7 @@
 
 Each function takes a session and the folder that holds the input tables
 (``<folder>/<table>.parquet``) and returns the result as a DataFrame.  Queries
-whose job contract includes writing files write them under a fresh folder in
+whose job writes files as part of its work write them under a fresh folder in
 the session's checkpoint area and return what they read back.
 """
 
@@ -319,7 +319,7 @@ def business_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reviews_of_unknown_businesses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Business ids that reviews reference but the business table lacks."""
+    """Business ids that reviews point to but the business table lacks."""
     return reports.reviews_of_unknown_businesses(_review(spark, data_dir), _business(spark, data_dir))
 
 
