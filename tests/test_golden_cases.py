@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import normalise_rows
 from venuerec.functions.text import letter_tokens, whitespace_tokens, without_stop_words
 from venuerec.operators import collaborative as cf
 from venuerec.operators import curation, search
@@ -95,3 +96,11 @@ def test_keyword_matching(spark):
                                      "search_id long, keywords string")
     got = sorted((r.search_id, r.business_id, r.matches) for r in search.matching_businesses(review, searches).collect())
     assert got == [(1, "b1", 1), (3, "b1", 1), (4, "b2", 1)]
+
+
+def test_salted_curation_equals_plain(spark, sf001):
+    from venuerec.sources.tables import load
+    business, review = load(spark, sf001, "business"), load(spark, sf001, "review")
+    plain = curation.curate_restaurant_reviews(business, review, hot_key_rows=None).collect()
+    salted = curation.curate_restaurant_reviews(business, review, hot_key_rows=50).collect()
+    assert normalise_rows(plain) == normalise_rows(salted)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from venuerec.functions.text import comma_items
+from venuerec.operators.skew import DEFAULT_HOT_KEY_ROWS, hot_keys, salted_join
 from venuerec.sources.tables import CURATED_REVIEW_COLUMNS
 
 RESTAURANT_NEEDLE = "Restaurant"
@@ -65,17 +66,21 @@ def dedupe_reviews(review: DataFrame) -> DataFrame:
     return distinct_reviews(review, REVIEW_COLUMNS)
 
 
-def curate_restaurant_reviews(business: DataFrame, review: DataFrame) -> DataFrame:
+def curate_restaurant_reviews(business: DataFrame, review: DataFrame,
+                              hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Reviews of restaurants, once per review_id, tagged with the restaurant's city.
 
-    The restaurant side is tiny next to the reviews, so the join is filtered
-    first (Catalyst broadcasts it when its size allows) and only the surviving
-    rows take part in the de-duplication shuffle.
+    The join comes first (Catalyst broadcasts the restaurant side when its
+    size allows), so only surviving rows take part in the de-duplication
+    shuffle.  When the restaurants are too many to broadcast, the join
+    shuffles reviews by business; a business holding a large share of all
+    reviews is then split over several tasks by salting on review_id.
     """
     restaurants = (curate_restaurants(business)
                    .select("business_id", F.col("city").alias("bus_city")))
     reviews = review.select(*REVIEW_COLUMNS).where(F.col("business_id").isNotNull())
-    joined = reviews.join(restaurants, "business_id", "inner")
+    hot = hot_keys(reviews, "business_id", hot_key_rows) if hot_key_rows else {}
+    joined = salted_join(reviews, restaurants, ["business_id"], "business_id", hot, salt_from="review_id")
     return joined.dropDuplicates(["review_id"]).select(*CURATED_REVIEW_COLUMNS)
 
 
