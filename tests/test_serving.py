@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+import pytest
+
 from tests.compare import assert_same_rows, duckdb_frame
 from venuerec.operators import serving
 from venuerec.plans import duckdb_sql, queries
 from venuerec.sources.tables import load
 
 
-def test_serving_table(spark, sf001):
+@pytest.fixture(params=["sf0.01", "odd"])
+def folder(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
+def test_serving_table(spark, folder):
+    sf001 = folder
     profiles = queries.aspect_profiles(spark, sf001).toPandas()
     want = duckdb_frame(sf001, duckdb_sql.SERVING_TABLE_GIVEN_PROFILES_SQL, {"profiles": profiles})
     assert_same_rows(queries.serving_table(spark, sf001), want)
@@ -20,13 +28,15 @@ def test_user_login_recommendations(spark, sf001):
     assert_same_rows(serving.user_recommendations(table, load(spark, sf001, "user_login")), want)
 
 
-def test_serving_table_curated(spark, sf001):
+def test_serving_table_curated(spark, folder):
+    sf001 = folder
     profiles = queries.restaurant_aspect_profiles(spark, sf001).toPandas()
     want = duckdb_frame(sf001, duckdb_sql.SERVING_TABLE_CURATED_GIVEN_PROFILES_SQL, {"profiles": profiles})
     assert_same_rows(queries.serving_table_curated(spark, sf001), want)
 
 
-def test_profile_consumers(spark, sf001):
+def test_profile_consumers(spark, folder):
+    sf001 = folder
     profiles = queries.aspect_profiles(spark, sf001)
     frames = {"profiles": profiles.toPandas()}
     cases = [(queries.visitor_search_results, duckdb_sql.VISITOR_SEARCH_RESULTS_GIVEN_PROFILES_SQL),
@@ -37,7 +47,8 @@ def test_profile_consumers(spark, sf001):
         assert_same_rows(query(spark, sf001), duckdb_frame(sf001, sql, frames))
 
 
-def test_cuisine_filtered_recommendations(spark, sf001):
+def test_cuisine_filtered_recommendations(spark, folder):
+    sf001 = folder
     table = queries.serving_table(spark, sf001)
     logins = load(spark, sf001, "user_login")
     want = duckdb_frame(sf001, duckdb_sql.CUISINE_FILTERED_RECOMMENDATIONS_GIVEN_SERVING_SQL,
