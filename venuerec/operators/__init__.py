@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators, each built from Spark built-in expressions."""
