@@ -393,6 +393,17 @@ def validate_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("line_no", "review_id", "valid", "reason")
 
 
+def review_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Invalid review feed lines with their line, as the merge sets them aside, and the first failing reason."""
+    return feeds.review_quarantine(feeds.validate_review_feed(load(spark, data_dir, "review_feed")))
+
+
+def business_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Business feed lines that cannot be applied (malformed or without business_id), with the reason."""
+    feed = load(spark, data_dir, "business_feed")
+    return feeds.business_quarantine(feed, feeds.parse_business_feed(feed))
+
+
 def ingest_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the review feed into the review table; writes quarantine and merged table."""
     out = new_run_dir(spark, "review-ingest")
