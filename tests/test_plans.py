@@ -20,7 +20,8 @@ BATCH_QUERIES = [
     "reviews_of_unknown_businesses", "location_variants_report", "city_restaurant_summary",
     "cuisine_aspect_summary", "recommendation_coverage_by_city", "business_review_stats", "user_activity_summary",
     "business_reach_approx", "top_terms_per_business", "aspect_leaders_by_city", "parse_business_feed",
-    "validate_review_feed", "ingest_review_feed", "ingest_business_feed",
+    "validate_review_feed", "ingest_review_feed", "ingest_business_feed", "review_feed_quarantine",
+    "business_feed_quarantine",
 ]
 
 
