@@ -72,9 +72,14 @@ def user_totals(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("user_id").agg(F.sum("n").alias("user_reviews"))
 
 
-def row_totals(ratings: DataFrame) -> DataFrame:
-    """T(a) = sum_u n(u,a) * N(u), which equals the row sum of the co-occurrence matrix."""
-    return (ratings.join(user_totals(ratings), "user_id")
+def row_totals(ratings: DataFrame, hot_users: dict | None = None) -> DataFrame:
+    """T(a) = sum_u n(u,a) * N(u), which equals the row sum of the co-occurrence matrix.
+
+    ``hot_users`` (see ``skew.hot_keys``) splits very active users' rows over
+    several tasks in the join with the per-user totals.
+    """
+    return (salted_join(ratings, user_totals(ratings), ["user_id"], "user_id", hot_users or {},
+                        salt_from="business_id")
             .groupBy(F.col("business_id").alias("item_a"))
             .agg(F.sum(F.col("n") * F.col("user_reviews")).alias("row_total")))
 
@@ -127,14 +132,15 @@ def business_locations(business: DataFrame) -> DataFrame:
             .where(F.col("business_id").isNotNull() & F.col("city").isNotNull() & F.col("state").isNotNull()))
 
 
-def home_location(ratings: DataFrame, locations: DataFrame) -> DataFrame:
+def home_location(ratings: DataFrame, locations: DataFrame, hot_items: dict | None = None) -> DataFrame:
     """Each user's most-reviewed (city, state), one vote per review.
 
     Ties go to the smallest ``city || state``, then the smallest city.  The
     per-user choice is a ``min`` over a struct, so it aggregates partially
-    before the shuffle.
+    before the shuffle.  ``hot_items`` splits very popular businesses over
+    several tasks in the join with their locations.
     """
-    votes = (ratings.join(locations, "business_id")
+    votes = (salted_join(ratings, locations, ["business_id"], "business_id", hot_items or {}, salt_from="user_id")
              .groupBy("user_id", "city", "state").agg(F.sum("n").alias("votes")))
     best = F.min(F.struct((-F.col("votes")).alias("neg_votes"),
                           F.concat("city", "state").alias("key"),
@@ -180,9 +186,11 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
 def recommend_from_matrices(ratings: DataFrame, co: DataFrame, business: DataFrame, k: int,
                             hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
     """Top-k home-city recommendations from a given rating matrix and co-occurrence matrix."""
-    hot = (hot_keys_by_column(ratings, ["business_id"], hot_key_rows) if hot_key_rows else {"business_id": {}})
+    hot = (hot_keys_by_column(ratings, ["user_id", "business_id"], hot_key_rows) if hot_key_rows
+           else {"user_id": {}, "business_id": {}})
     locations = business_locations(business)
-    candidates = home_candidate_scores(ratings, co, row_totals(ratings), home_location(ratings, locations),
+    candidates = home_candidate_scores(ratings, co, row_totals(ratings, hot["user_id"]),
+                                       home_location(ratings, locations, hot["business_id"]),
                                        locations, hot_key_rows, hot_items=hot["business_id"])
     return top_k_recommendations(candidates, k)
 
@@ -222,10 +230,10 @@ def recommend_top_k_home(review: DataFrame, business: DataFrame, k: int = 8,
     ratings = materialize(rating_matrix(review), "rating-matrix")
     hot = (hot_keys_by_column(ratings, ["user_id", "business_id"], hot_key_rows) if hot_key_rows
            else {"user_id": {}, "business_id": {}})
-    totals = row_totals(ratings)
+    totals = row_totals(ratings, hot["user_id"])
     co = item_cooccurrence(ratings, hot_key_rows, hot_users=hot["user_id"])
     locations = business_locations(business)
-    homes = home_location(ratings, locations)
+    homes = home_location(ratings, locations, hot["business_id"])
     candidates = home_candidate_scores(ratings, co, totals, homes, locations, hot_key_rows,
                                        hot_items=hot["business_id"])
     return top_k_recommendations(candidates, k)
