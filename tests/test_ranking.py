@@ -40,3 +40,10 @@ def test_global_top_k(spark):
     got = [r.id for r in top_k(df, [F.desc("v"), F.asc("id")], 3).collect()]
     assert got == [6, 13, 20]
     assert top_k(df, [F.desc("v")], 0).count() == 0
+
+
+def test_dense_ids_on_empty_input(spark):
+    df = spark.createDataFrame([], "user string, score double")
+    out = dense_row_ids(df, [F.asc("user")])
+    assert out.columns == ["id", "user", "score"]
+    assert out.count() == 0
