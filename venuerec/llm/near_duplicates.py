@@ -4,10 +4,11 @@ A document is the set of its distinct word shingles.  Two documents are linked
 when their sets' Jaccard similarity reaches a threshold, and linked documents
 form groups of which the smallest id is kept.
 
-1. Every text becomes a MinHash sample.  Bands of the sample are the bucket keys
-   of candidate search; the whole sample is folded into an odd sketch, a parity
-   bitmap whose XOR population count with another one estimates a high
-   similarity closely (Mitzenmacher, Pagh and Pham, 2014).
+1. Every text becomes a MinHash sample whose bands are the bucket keys of
+   candidate search.  A second, larger sample, the smallest hash in each of many
+   bins, is folded into an odd sketch: a parity bitmap whose XOR population count
+   with another one estimates a high similarity closely (Mitzenmacher, Pagh and
+   Pham, 2014).
 2. Documents with equal sets are one representative from here on, so thousands
    of copies cost no more than one.
 3. Each member of a bucket is compared with the bucket's smallest member.  That
@@ -38,7 +39,9 @@ SIMILARITY_PERCENT = 80
 
 # At similarity 0.8 a pair misses all of 32 bands of 5 samples with probability 3e-6.
 BANDS, BAND_ROWS = 32, 5
-SKETCH_WORDS = 8  # 512 bits
+SKETCH_BINS_LOG2 = 12
+SKETCH_WORDS = 32  # 2,048 bits
+SKETCH_DEVIATIONS = 4
 SEED = 20240229
 WORD_CACHE = 400_000
 
@@ -98,9 +101,15 @@ def minhash_sample(shingles: np.ndarray) -> np.ndarray:
     return sample
 
 
-def odd_sketch(sample: np.ndarray) -> np.ndarray:
-    """SKETCH_WORDS 64-bit words: each bit is the parity of the sample values hashed to it."""
-    position = _mix(sample + np.arange(len(sample), dtype=np.uint64)) % np.uint64(64 * SKETCH_WORDS)
+def odd_sketch(shingles: np.ndarray) -> np.ndarray:
+    """SKETCH_WORDS 64-bit words: each bit is the parity of the sample values hashed to it.
+
+    The sample is the smallest of the sorted hashes in each bin, a bin being the
+    hashes with equal leading bits.
+    """
+    bins = shingles >> np.uint64(64 - SKETCH_BINS_LOG2)
+    smallest = shingles[np.flatnonzero(np.diff(bins, prepend=np.uint64(1 << SKETCH_BINS_LOG2)))]
+    position = _mix(smallest) % np.uint64(64 * SKETCH_WORDS)
     parity = np.bincount(position.astype(np.int64), minlength=64 * SKETCH_WORDS) & 1
     return np.packbits(parity.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -114,15 +123,21 @@ def band_keys(sample: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
-def largest_sketch_distance(percent: int) -> int:
-    """XOR population count that pairs at the threshold stay below, but for five standard deviations.
+def largest_sketch_distance(n: Column, m: Column, percent: int) -> Column:
+    """XOR population count that sets of n and m shingles at the threshold stay below.
 
-    Of k samples a pair at similarity s differs in about k(1-s); each difference
-    toggles two bits of n, of which some cancel out.
+    Of the bins that either set fills, a share equal to the similarity has the
+    same smallest hash in both; the bound allows SKETCH_DEVIATIONS standard
+    deviations less.  Chance enters only where a bin hides other hashes, so small
+    sets, of which the sample holds nearly all, vary little.
     """
-    k, n, s = BANDS * BAND_ROWS, 64 * SKETCH_WORDS, percent / 100
-    toggles = 2 * (k * (1 - s) + 5 * (k * s * (1 - s)) ** 0.5)
-    return int(n / 2 * (1 - (1 - 2 / n) ** toggles) + 3 * (n / 4 * (1 - (1 - 2 / n) ** (2 * toggles))) ** 0.5) + 1
+    bins, bits, s = float(1 << SKETCH_BINS_LOG2), 64.0 * SKETCH_WORDS, percent / 100
+    filled = lambda size: bins * (1 - F.exp(-size / bins))
+    union = (n + m) / (1 + s)
+    spread = F.sqrt(s * (1 - s) * F.least(filled(union), union - filled(union) + 0.5))
+    toggled = filled(n) + filled(m) - 2 * (s * filled(union) - SKETCH_DEVIATIONS * spread)
+    expected = bits / 2 * (1 - F.exp(-2 * toggled / bits))
+    return F.least(toggled, expected * (1 + 3 / bits ** 0.5)) + 1  # no more bits than toggles can be set
 
 
 def _signature_udf(words_per_shingle: int):
@@ -138,7 +153,7 @@ def _signature_udf(words_per_shingle: int):
                 sample = minhash_sample(shingles)
                 key.append(xxhash.xxh3_128_digest(shingles.tobytes()))
                 bands.append(band_keys(sample))
-                sketch.append(odd_sketch(sample))
+                sketch.append(odd_sketch(shingles))
             else:
                 key.append(None)
                 bands.append(None)
@@ -171,9 +186,9 @@ def _shared_udf(words_per_shingle: int):
 def _close_sketches(a: str, b: str, percent: int) -> Column:
     """Whether set sizes and sketches of two joined rows allow the threshold similarity."""
     differing = functools.reduce(lambda x, y: x + y, (
-        F.bit_count(F.col(f"{a}.sketch")[i].bitwiseXOR(F.col(f"{b}.sketch")[i])) for i in range(SKETCH_WORDS)))
+        F.bit_count(F.col(f"{a}.k{i}").bitwiseXOR(F.col(f"{b}.k{i}"))) for i in range(SKETCH_WORDS)))
     n, m = F.col(f"{a}.n_shingles"), F.col(f"{b}.n_shingles")
-    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing <= largest_sketch_distance(percent))
+    return (100 * F.least(n, m) >= percent * F.greatest(n, m)) & (differing <= largest_sketch_distance(n, m, percent))
 
 
 def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -196,28 +211,29 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     sets = scratch.write(signed.where("set_key is not null and id is not null").groupBy("set_key")
                          .agg(F.min("id").alias("rep"), F.first("n_shingles").alias("n_shingles"),
                               F.first("sketch").alias("sketch"), F.first("bands").alias("bands")))
-    sketches = sets.select("rep", "n_shingles", "sketch")
+    sketches = sets.select("rep", "n_shingles", *(F.col("sketch")[i].alias(f"k{i}") for i in range(SKETCH_WORDS)))
     buckets = sets.select("rep", F.explode("bands").alias("band"))
     heads = buckets.groupBy("band").agg(F.min("rep").alias("head"), F.count("*").alias("members")).where("members > 1")
     shared_buckets = scratch.write(buckets.join(heads.select("band", "head"), "band"))
+    # Only these texts are compared again.  The hint keeps one plan at every size.
+    met = shared_buckets.select(F.col("rep").alias("id")).distinct().hint("merge")
+    met_texts = scratch.write(texts.join(met, "id", "left_semi").dropDuplicates(["id"])
+                              .join(sets.select(F.col("rep").alias("id"), "n_shingles"), "id"))
 
     def confirmed(pairs: DataFrame) -> DataFrame:
         """Of (a, b) pairs, those whose full sets reach the threshold."""
         ends = scratch.write(pairs.distinct())
-        needed = ends.select(F.col("a").alias("id")).union(ends.select("b")).distinct()
-        whole = scratch.write(texts.join(needed, "id", "left_semi").dropDuplicates(["id"])
-                              .join(sets.select(F.col("rep").alias("id"), "n_shingles"), "id"))
-        a = whole.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("n_shingles").alias("n_a"))
-        b = whole.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("n_shingles").alias("n_b"))
+        a = met_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"), F.col("n_shingles").alias("n_a"))
+        b = met_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"), F.col("n_shingles").alias("n_b"))
         both = ends.join(a, "a").join(b, "b").withColumn("shared", _shared_udf(words_per_shingle)("text_a", "text_b"))
         links = scratch.write(both.where(100 * F.col("shared") >= similarity_percent
                                          * (F.col("n_a") + F.col("n_b") - F.col("shared"))).select("a", "b"))
-        scratch.drop(ends, whole)
+        scratch.drop(ends)
         return links
 
     member, head = sketches.alias("x"), sketches.alias("y")
     with_head = (shared_buckets.where("rep != head").select("rep", "head").distinct()
-                 .join(member, "rep").select("rep", "head", "n_shingles", "sketch").alias("x")
+                 .join(member, "rep").alias("x")
                  .join(head, F.col("x.head") == F.col("y.rep")))
     links = confirmed(with_head.where(_close_sketches("x", "y", similarity_percent))
                       .select(F.col("x.rep").alias("a"), F.col("x.head").alias("b")))
@@ -228,12 +244,13 @@ def near_duplicate_groups(documents: DataFrame, id_column: str = "doc_id", text_
     sizes = placed.groupBy("band", "component").agg(F.count("*").alias("size"))
     mixed = (sizes.groupBy("band").agg(F.max_by("component", F.struct("size", "component")).alias("main"),
                                        F.count("*").alias("groups")).where("groups > 1").select("band", "main"))
-    open_rows = scratch.write(placed.join(mixed, "band").join(sketches, "rep"))
+    open_rows = scratch.write(placed.join(mixed, "band").join(sketches, "rep").join(sets.select("rep", "bands"), "rep"))
     x, y = open_rows.where("component != main").alias("x"), open_rows.alias("y")
     # A pair outside the main group is met from both sides; one of them is enough.
     once = (F.col("y.component") == F.col("y.main")) | (F.col("x.component") < F.col("y.component"))
     rest = x.join(y, (F.col("x.band") == F.col("y.band")) & (F.col("x.component") != F.col("y.component"))
-                  & once & _close_sketches("x", "y", similarity_percent))
+                  & once & _close_sketches("x", "y", similarity_percent)
+                  & (F.array_intersect("x.bands", "y.bands")[0] == F.col("x.band")))  # in their first common bucket
     more = confirmed(rest.select(F.greatest("x.rep", "y.rep").alias("a"), F.least("x.rep", "y.rep").alias("b")))
 
     final = connected_components(links.union(more)).withColumnRenamed("node", "rep")
