@@ -9,11 +9,11 @@ from venuerec.llm.scratch import Scratch
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """(node, component): the smallest node reachable from every node that has a link.
+    """(node, component): the smallest node that each node reaches, for all nodes but those smallest ones.
 
     ``links`` has two bigint columns; direction, repeats and self-links do not
-    matter, and links with a null end are ignored.  Nodes without a link to
-    another node are absent from the result.
+    matter, and links with a null end are ignored.  A node that is absent from the
+    result is its own component.
 
     Alternates the two star steps of Kiveris et al. (2014): each node hands its
     neighbours to the smallest node around it until only stars are left, which
