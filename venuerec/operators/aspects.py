@@ -27,6 +27,8 @@ with ``last(..., ignorenulls)``.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,19 +45,26 @@ MAX_BROADCAST_FORMS = 5_000_000
 _PREPARED_VOCABULARIES: dict[tuple, tuple[str, bool]] = {}
 
 
+def _fingerprint(lexicon: dict[str, DataFrame]) -> tuple:
+    """Row counts and order-free hashes of the lexicon tables, from one small aggregate each."""
+    sums = [table.agg(F.lit(name).alias("name"), F.count(F.lit(1)), F.bit_xor(F.xxhash64(*sorted(table.columns))),
+                      F.sum(F.hash(*sorted(table.columns)))) for name, table in sorted(lexicon.items())]
+    return tuple(sorted(map(tuple, functools.reduce(DataFrame.union, sums).collect())))
+
+
 def bounded_vocabulary(lexicon: dict[str, DataFrame]) -> DataFrame:
     """The vocabulary, materialised once per lexicon and marked for broadcast when small enough.
 
     The vocabulary depends only on the lexicon tables, so it is written once
     under the session's working folder and reused by later jobs of the same
-    application that pass the same lexicon (matched by the tables' plans).
+    application that pass a lexicon of the same content.
     The number of forms is at most ``FORMS_PER_LEMMA`` per sense row plus one
     per irregular form; the broadcast hint is given only when that bound,
     checked with one small aggregate when the vocabulary is built, is below
     ``MAX_BROADCAST_FORMS``.
     """
     spark = lexicon["lex_sense"].sparkSession
-    key = (spark.sparkContext.applicationId,) + tuple(lexicon[n].semanticHash() for n in sorted(lexicon))
+    key = (spark.sparkContext.applicationId, *_fingerprint(lexicon))
     prepared = _PREPARED_VOCABULARIES.get(key)
     if prepared is None or not path_exists(spark, prepared[0]):
         path = new_run_dir(spark, "vocabulary")
