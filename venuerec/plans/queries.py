@@ -393,6 +393,11 @@ def validate_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("line_no", "review_id", "valid", "reason")
 
 
+def parse_review_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw review lines under the fixed review schema, values that do not fit being null."""
+    return feeds.parse_review_feed(load(spark, data_dir, "review_feed"))
+
+
 def review_feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid review feed lines with their line, as the merge sets them aside, and the first failing reason."""
     return feeds.review_quarantine(feeds.validate_review_feed(load(spark, data_dir, "review_feed")))
