@@ -56,3 +56,19 @@ def test_single_visitor_search_export(spark, sf001, scratch_dir):
 def test_inferred_feed_schema_keeps_nested_fields(spark, sf001):
     df = queries.infer_business_feed_schema(spark, sf001)
     assert "hours" in df.columns and "business_id" in df.columns
+
+
+def test_csv_hand_off_keeps_line_breaks(spark, scratch_dir):
+    rows = [("a\nb", "c\r\nd", 1.0), ("e", None, 2.0), ("", 'q"', 3.0)]
+    recs = spark.createDataFrame(rows, "user_id string, business_id string, predicted_stars double")
+    back = jobs.hand_off_recommendations(spark, recs, f"{scratch_dir}/recs").collect()
+    assert sorted(map(tuple, back), key=str) == sorted(rows, key=str)
+
+
+def test_a_rewritten_lexicon_gives_a_new_vocabulary(spark, sf0001, scratch_dir):
+    path = f"{scratch_dir}/lexicon"
+    for name, table in load_lexicon(spark, sf0001).items():
+        table.write.parquet(f"{path}/{name}.parquet")
+    before = aspects.bounded_vocabulary(load_lexicon(spark, path)).count()
+    load(spark, sf0001, "lex_sense").limit(20).write.mode("overwrite").parquet(f"{path}/lex_sense.parquet")
+    assert aspects.bounded_vocabulary(load_lexicon(spark, path)).count() < before

@@ -32,14 +32,15 @@ RECOMMENDATION_OUTPUT_SCHEMA = T.StructType([
 ])
 
 
-def curate_restaurants_job(spark: SparkSession, business: DataFrame, out: str) -> DataFrame:
-    files.write_json(curation.curate_restaurants(business), out, single_file=True)
+def curate_restaurants_job(spark: SparkSession, business: DataFrame, out: str,
+                           single_file: bool = True) -> DataFrame:
+    files.write_json(curation.curate_restaurants(business), out, single_file)
     return spark.read.schema(business.schema).json(out)
 
 
 def curate_restaurant_reviews_job(spark: SparkSession, business: DataFrame, review: DataFrame,
-                                  out: str) -> DataFrame:
-    files.write_json(curation.curate_restaurant_reviews(business, review), out, single_file=True)
+                                  out: str, single_file: bool = True) -> DataFrame:
+    files.write_json(curation.curate_restaurant_reviews(business, review), out, single_file)
     return spark.read.schema(CURATED_REVIEW_SCHEMA).json(out)
 
 
@@ -69,8 +70,8 @@ def hand_off_recommendations(spark: SparkSession, recs: DataFrame, out: str) ->
 def restaurant_recommendations_job(spark: SparkSession, business: DataFrame, review: DataFrame,
                                    k: int, out: str) -> DataFrame:
     """Curate, then recommend ``k`` restaurants per user from restaurant reviews only."""
-    restaurants = curate_restaurants_job(spark, business, f"{out}/restaurants")
-    reviews = curate_restaurant_reviews_job(spark, business, review, f"{out}/restaurant_reviews")
+    restaurants = curate_restaurants_job(spark, business, f"{out}/restaurants", single_file=False)
+    reviews = curate_restaurant_reviews_job(spark, business, review, f"{out}/restaurant_reviews", single_file=False)
     return recommend_job(spark, reviews, restaurants, k, f"{out}/recommendations")
 
 
@@ -127,8 +128,8 @@ def serving_table_job(spark: SparkSession, business: DataFrame, review: DataFram
 def curated_serving_table_job(spark: SparkSession, business: DataFrame, review: DataFrame,
                               lexicon: dict[str, DataFrame], k: int, out: str) -> DataFrame:
     """The whole chain on curated restaurants, writing every intermediate."""
-    restaurants = curate_restaurants_job(spark, business, f"{out}/restaurants")
-    reviews = curate_restaurant_reviews_job(spark, business, review, f"{out}/restaurant_reviews")
+    restaurants = curate_restaurants_job(spark, business, f"{out}/restaurants", single_file=False)
+    reviews = curate_restaurant_reviews_job(spark, business, review, f"{out}/restaurant_reviews", single_file=False)
     return serving_table_job(spark, restaurants, reviews, lexicon, k, f"{out}/chain")
 
 
