@@ -40,9 +40,11 @@ def cf_tables(spark):
 
 def test_cooccurrence_row_totals(cf_tables):
     _, review = cf_tables
-    totals = {r.item_a: r.row_total for r in cf.row_totals(cf.rating_matrix(review)).collect()}
+    ratings = cf.rating_matrix(review)
+    hot = cf.hot_ratings(ratings)
+    totals = {r.item_a: r.row_total for r in cf.row_totals(ratings, hot).collect()}
     assert totals == {"A": 15, "B": 9, "C": 4, "D": 4, "E": 6, "F": 6, "X": 4}
-    co = {(r.item_a, r.item_b): r.co_count for r in cf.item_cooccurrence(cf.rating_matrix(review)).collect()}
+    co = {(r.item_a, r.item_b): r.co_count for r in cf.item_cooccurrence(ratings, hot).collect()}
     assert co[("A", "A")] == 7 and co[("A", "F")] == 2 and ("B", "F") not in co
     assert all(co[(b, a)] == c for (a, b), c in co.items())
 
@@ -58,8 +60,9 @@ def test_top_k_home(cf_tables, hot_rows):
 
 def test_home_location_ties(cf_tables):
     business, review = cf_tables
+    ratings = cf.rating_matrix(review)
     homes = {r.user_id: (r.city, r.state, r.votes)
-             for r in cf.home_location(cf.rating_matrix(review), cf.business_locations(business)).collect()}
+             for r in cf.home_location(ratings, cf.business_locations(business), cf.hot_ratings(ratings)).collect()}
     assert homes["u3"] == ("Vancouver", "BC", 2)
     assert homes["u5"] == ("Toronto", "ON", 1)
     assert "u6" not in homes

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from venuerec.operators import aspects
 from venuerec.plans import jobs, queries
+from venuerec.session import work_root
 from venuerec.sources.tables import load, load_lexicon
 
 
@@ -72,3 +73,20 @@ def test_a_rewritten_lexicon_gives_a_new_vocabulary(spark, sf0001, scratch_dir):
     before = aspects.bounded_vocabulary(load_lexicon(spark, path)).count()
     load(spark, sf0001, "lex_sense").limit(20).write.mode("overwrite").parquet(f"{path}/lex_sense.parquet")
     assert aspects.bounded_vocabulary(load_lexicon(spark, path)).count() < before
+
+
+def test_working_folder_on_a_cluster_must_be_shared():
+    class Settings:
+        def __init__(self, **values):
+            self.__dict__.update(values)
+
+    def session(master, warehouse):
+        folders = []
+        context = Settings(master=master, setCheckpointDir=folders.append, getCheckpointDir=lambda: (folders or [None])[-1])
+        settings = {"spark.sql.warehouse.dir": warehouse}
+        return Settings(sparkContext=context, conf=Settings(get=lambda key, default=None: settings.get(key, default)))
+
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        work_root(session("yarn", "file:/driver/warehouse"))
+    assert work_root(session("yarn", "hdfs://store/warehouse")).startswith("hdfs://store/warehouse/")
+    assert work_root(session("local[2]", "file:/driver/warehouse")).startswith("file:/driver/warehouse/")

@@ -115,8 +115,9 @@ def test_recommendations_match_brute_force(spark, partitions):
         got = sorted((r.user_id, r.business_id, round(r.predicted_stars, 12))
                      for r in cf.recommend_top_k_home(review, business, 3, hot_key_rows=4).collect())
         ratings = cf.rating_matrix(review)
-        co_rows = cf.item_cooccurrence(ratings, hot_key_rows=4).collect()
-        weights = cf.cooccurrence_weights(cf.item_cooccurrence(ratings), cf.row_totals(ratings))
+        co_rows = cf.item_cooccurrence(ratings, cf.hot_ratings(ratings, hot_key_rows=4)).collect()
+        plain = cf.hot_ratings(ratings, hot_key_rows=None)
+        weights = cf.cooccurrence_weights(cf.item_cooccurrence(ratings, plain), cf.row_totals(ratings, plain))
         row_sums = weights.groupBy("item_a").agg(F.sum("weight").alias("s")).collect()
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")

@@ -28,6 +28,7 @@ with ``last(..., ignorenulls)``.
 from __future__ import annotations
 
 import functools
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -52,10 +53,11 @@ def _fingerprint(lexicon: dict[str, DataFrame]) -> tuple:
     return tuple(sorted(map(tuple, functools.reduce(DataFrame.union, sums).collect())))
 
 
-def bounded_vocabulary(lexicon: dict[str, DataFrame]) -> DataFrame:
+def bounded_vocabulary(lexicon: dict[str, DataFrame],
+                       build: Callable[[dict[str, DataFrame]], DataFrame] = lx.vocabulary) -> DataFrame:
     """The vocabulary, materialised once per lexicon and marked for broadcast when small enough.
 
-    The vocabulary depends only on the lexicon tables, so it is written once
+    ``build`` makes it from the lexicon tables alone, so it is written once
     under the session's working folder and reused by later jobs of the same
     application that pass a lexicon of the same content.
     The number of forms is at most ``FORMS_PER_LEMMA`` per sense row plus one
@@ -64,11 +66,11 @@ def bounded_vocabulary(lexicon: dict[str, DataFrame]) -> DataFrame:
     ``MAX_BROADCAST_FORMS``.
     """
     spark = lexicon["lex_sense"].sparkSession
-    key = (spark.sparkContext.applicationId, *_fingerprint(lexicon))
+    key = (spark.sparkContext.applicationId, build.__name__, *_fingerprint(lexicon))
     prepared = _PREPARED_VOCABULARIES.get(key)
     if prepared is None or not path_exists(spark, prepared[0]):
         path = new_run_dir(spark, "vocabulary")
-        lx.vocabulary(lexicon).write.mode("errorifexists").parquet(path)
+        build(lexicon).write.mode("errorifexists").parquet(path)
         sizes = (lexicon["lex_sense"].agg((F.count(F.lit(1)) * lx.FORMS_PER_LEMMA).alias("n"))
                  .unionByName(lexicon["lex_exception"].agg(F.count(F.lit(1)).alias("n"))).collect())
         prepared = (path, sum(r["n"] for r in sizes) <= MAX_BROADCAST_FORMS)
@@ -98,8 +100,11 @@ def _token_rows(review: DataFrame) -> DataFrame:
 
 
 def lemmatize_tokens(review: DataFrame, lexicon: dict[str, DataFrame]) -> DataFrame:
-    """Each distinct review's tokens replaced by base forms; unknown words drop."""
-    forms = bounded_vocabulary(lexicon).select("form", "lemma")
+    """Each distinct review's tokens replaced by base forms; unknown words drop.
+
+    Of the lexicon, only ``lex_sense`` and ``lex_exception`` are used.
+    """
+    forms = bounded_vocabulary({name: lexicon[name] for name in ("lex_sense", "lex_exception")}, lx.lemma_forms)
     rows = (review.where(F.col("text").isNotNull())
             .select("review_id", "business_id", "stars",
                     F.posexplode_outer(letter_tokens(F.col("text"))).alias("tpos", "token")))

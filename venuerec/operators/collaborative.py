@@ -20,11 +20,13 @@ candidate's location) so pairs outside the home city are never produced.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.operators.ranking import top_k_per_group
-from venuerec.operators.skew import DEFAULT_HOT_KEY_ROWS, hot_keys, hot_keys_by_column, salted_join
+from venuerec.operators.skew import DEFAULT_HOT_KEY_ROWS, hot_keys, salted_join
 from venuerec.session import materialize
 
 
@@ -67,25 +69,38 @@ def interaction_lists(review: DataFrame, by: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("reviews"), F.sort_array(F.collect_list(entry)).alias(name)))
 
 
+@dataclass
+class HotRatings:
+    """The users and businesses whose joins are split over several tasks (see ``skew.hot_keys``)."""
+
+    users: DataFrame | None
+    items: DataFrame | None
+
+
+def hot_ratings(ratings: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> HotRatings:
+    """Hot keys of a rating matrix: users by the pairs their history makes, businesses by their rows."""
+    return HotRatings(hot_keys(ratings, "user_id", hot_key_rows, self_join=True),
+                      hot_keys(ratings, "business_id", hot_key_rows))
+
+
 def user_totals(ratings: DataFrame) -> DataFrame:
     """N(u): all of a user's counted reviews."""
     return ratings.groupBy("user_id").agg(F.sum("n").alias("user_reviews"))
 
 
-def row_totals(ratings: DataFrame, hot_users: dict | None = None) -> DataFrame:
+def row_totals(ratings: DataFrame, hot: HotRatings) -> DataFrame:
     """T(a) = sum_u n(u,a) * N(u), which equals the row sum of the co-occurrence matrix.
 
-    ``hot_users`` (see ``skew.hot_keys``) splits very active users' rows over
-    several tasks in the join with the per-user totals.
+    Very active users' rows are split over several tasks in the join with the
+    per-user totals.
     """
-    return (salted_join(ratings, user_totals(ratings), ["user_id"], "user_id", hot_users or {},
+    return (salted_join(ratings, user_totals(ratings), ["user_id"], "user_id", hot.users,
                         salt_from="business_id")
             .groupBy(F.col("business_id").alias("item_a"))
             .agg(F.sum(F.col("n") * F.col("user_reviews")).alias("row_total")))
 
 
-def item_cooccurrence(ratings: DataFrame, hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-                      hot_users: dict | None = None) -> DataFrame:
+def item_cooccurrence(ratings: DataFrame, hot: HotRatings) -> DataFrame:
     """C(a,b) for every ordered pair reviewed by a common user, diagonal included.
 
     Users with very long histories are split: their rows on one side are
@@ -94,9 +109,7 @@ def item_cooccurrence(ratings: DataFrame, hot_key_rows: int | None = DEFAULT_HOT
     """
     left = ratings.select("user_id", F.col("business_id").alias("item_a"), F.col("n").alias("n_a"))
     right = ratings.select("user_id", F.col("business_id").alias("item_b"), F.col("n").alias("n_b"))
-    if hot_users is None:
-        hot_users = hot_keys(ratings, "user_id", hot_key_rows) if hot_key_rows else {}
-    pairs = salted_join(left, right, ["user_id"], "user_id", hot_users, salt_from="item_a")
+    pairs = salted_join(left, right, ["user_id"], "user_id", hot.users, salt_from="item_a")
     return (pairs.groupBy("item_a", "item_b")
             .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("co_count")))
 
@@ -114,13 +127,11 @@ def _scored(numerators: DataFrame, totals: DataFrame) -> DataFrame:
                     (F.col("numerator").cast("double") / F.col("row_total").cast("double")).alias("score")))
 
 
-def predicted_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
-                     hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+def predicted_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame, hot: HotRatings) -> DataFrame:
     """p(u,a) for every user and every business co-occurring with one they rated."""
     rated = ratings.select("user_id", F.col("business_id").alias("item_b"), "stars_sum")
     edges = co.select("item_a", "item_b", "co_count")
-    hot = hot_keys(rated, "item_b", hot_key_rows) if hot_key_rows else {}
-    joined = salted_join(rated, edges, ["item_b"], "item_b", hot, salt_from="user_id")
+    joined = salted_join(rated, edges, ["item_b"], "item_b", hot.items, salt_from="user_id")
     numerators = (joined.groupBy("user_id", "item_a")
                   .agg(F.sum(F.col("co_count") * F.col("stars_sum")).alias("numerator")))
     return _scored(numerators, totals)
@@ -132,15 +143,15 @@ def business_locations(business: DataFrame) -> DataFrame:
             .where(F.col("business_id").isNotNull() & F.col("city").isNotNull() & F.col("state").isNotNull()))
 
 
-def home_location(ratings: DataFrame, locations: DataFrame, hot_items: dict | None = None) -> DataFrame:
+def home_location(ratings: DataFrame, locations: DataFrame, hot: HotRatings) -> DataFrame:
     """Each user's most-reviewed (city, state), one vote per review.
 
     Ties go to the smallest ``city || state``, then the smallest city.  The
     per-user choice is a ``min`` over a struct, so it aggregates partially
-    before the shuffle.  ``hot_items`` splits very popular businesses over
+    before the shuffle.  Very popular businesses are split over
     several tasks in the join with their locations.
     """
-    votes = (salted_join(ratings, locations, ["business_id"], "business_id", hot_items or {}, salt_from="user_id")
+    votes = (salted_join(ratings, locations, ["business_id"], "business_id", hot.items, salt_from="user_id")
              .groupBy("user_id", "city", "state").agg(F.sum("n").alias("votes")))
     best = F.min(F.struct((-F.col("votes")).alias("neg_votes"),
                           F.concat("city", "state").alias("key"),
@@ -150,9 +161,7 @@ def home_location(ratings: DataFrame, locations: DataFrame, hot_items: dict | No
 
 
 def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
-                          homes: DataFrame, locations: DataFrame,
-                          hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS,
-                          hot_items: dict | None = None) -> DataFrame:
+                          homes: DataFrame, locations: DataFrame, hot: HotRatings) -> DataFrame:
     """Scores of unseen businesses in each user's home city.
 
     Equal to filtering ``predicted_scores`` by home and unseen, but computed
@@ -166,14 +175,13 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
       reviewed, so a reviewed home-city candidate always meets the user's own
       rating of it in the join (a row with item_b = item_a).
     """
-    rated = (ratings.join(homes.select("user_id", "city", "state"), "user_id")
+    rated = (salted_join(ratings, homes.select("user_id", "city", "state"), ["user_id"], "user_id", hot.users,
+                         salt_from="business_id")
              .select("user_id", F.col("business_id").alias("item_b"), "stars_sum", "city", "state"))
     edges = (co.join(locations.withColumnRenamed("business_id", "item_a"), "item_a")
              .join(totals, "item_a")
              .select("item_a", "item_b", "co_count", "row_total", "city", "state"))
-    if hot_items is None:
-        hot_items = hot_keys(rated, "item_b", hot_key_rows) if hot_key_rows else {}
-    joined = salted_join(rated, edges, ["item_b", "city", "state"], "item_b", hot_items, salt_from="user_id")
+    joined = salted_join(rated, edges, ["item_b", "city", "state"], "item_b", hot.items, salt_from="user_id")
     scored = (joined.groupBy("user_id", "item_a")
               .agg(F.sum(F.col("co_count") * F.col("stars_sum")).alias("numerator"),
                    F.first("row_total").alias("row_total"),
@@ -184,18 +192,16 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
 
 
 def recommend_from_matrices(ratings: DataFrame, co: DataFrame, business: DataFrame, k: int,
-                            hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                            hot: HotRatings | None = None) -> DataFrame:
     """Top-k home-city recommendations from a given rating matrix and co-occurrence matrix."""
-    hot = (hot_keys_by_column(ratings, ["user_id", "business_id"], hot_key_rows) if hot_key_rows
-           else {"user_id": {}, "business_id": {}})
+    hot = hot or hot_ratings(ratings)
     locations = business_locations(business)
-    candidates = home_candidate_scores(ratings, co, row_totals(ratings, hot["user_id"]),
-                                       home_location(ratings, locations, hot["business_id"]),
-                                       locations, hot_key_rows, hot_items=hot["business_id"])
+    candidates = home_candidate_scores(ratings, co, row_totals(ratings, hot), home_location(ratings, locations, hot),
+                                       locations, hot)
     return top_k_recommendations(candidates, k)
 
 
-def cooccurrence_change(before: DataFrame, after: DataFrame) -> DataFrame:
+def cooccurrence_change(before: DataFrame, after: DataFrame, hot: HotRatings) -> DataFrame:
     """C(after) - C(before) for the users present in either matrix, non-zero pairs only.
 
     ``before`` and ``after`` are rating matrices (user_id, business_id, n)
@@ -205,7 +211,8 @@ def cooccurrence_change(before: DataFrame, after: DataFrame) -> DataFrame:
     def pairs(m: DataFrame, sign: int) -> DataFrame:
         left = m.select("user_id", F.col("business_id").alias("item_a"), F.col("n").alias("n_a"))
         right = m.select("user_id", F.col("business_id").alias("item_b"), F.col("n").alias("n_b"))
-        return left.join(right, "user_id").select("item_a", "item_b", (F.lit(sign) * F.col("n_a") * F.col("n_b")).alias("d"))
+        joined = salted_join(left, right, ["user_id"], "user_id", hot.users, salt_from="item_a")
+        return joined.select("item_a", "item_b", (F.lit(sign) * F.col("n_a") * F.col("n_b")).alias("d"))
     return (pairs(after, 1).unionByName(pairs(before, -1))
             .groupBy("item_a", "item_b").agg(F.sum("d").alias("co_count"))
             .where(F.col("co_count") != 0))
@@ -228,23 +235,21 @@ def recommend_top_k_home(review: DataFrame, business: DataFrame, k: int = 8,
         return review.sparkSession.createDataFrame(
             [], "user_id string, business_id string, predicted_stars double")
     ratings = materialize(rating_matrix(review), "rating-matrix")
-    hot = (hot_keys_by_column(ratings, ["user_id", "business_id"], hot_key_rows) if hot_key_rows
-           else {"user_id": {}, "business_id": {}})
-    totals = row_totals(ratings, hot["user_id"])
-    co = item_cooccurrence(ratings, hot_key_rows, hot_users=hot["user_id"])
-    locations = business_locations(business)
-    homes = home_location(ratings, locations, hot["business_id"])
-    candidates = home_candidate_scores(ratings, co, totals, homes, locations, hot_key_rows,
-                                       hot_items=hot["business_id"])
-    return top_k_recommendations(candidates, k)
+    hot = hot_ratings(ratings, hot_key_rows)
+    return recommend_from_matrices(ratings, item_cooccurrence(ratings, hot), business, k, hot)
 
 
-def similar_items(weights: DataFrame, items: DataFrame, n: int = 10) -> DataFrame:
-    """For each item of ``items``, the ``n`` other items of ``items`` with the highest weight."""
-    ids = items.select("business_id").distinct()
-    pairs = (weights.where(F.col("item_a") != F.col("item_b"))
-             .join(ids.withColumnRenamed("business_id", "item_a"), "item_a", "left_semi")
-             .join(ids.withColumnRenamed("business_id", "item_b"), "item_b", "left_semi"))
+def similar_items(ratings: DataFrame, items: DataFrame, n: int = 10,
+                  hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+    """For each item of ``items``, the ``n`` other items of ``items`` with the highest weight.
+
+    Only ratings of ``items`` are paired; the row totals that weigh the pairs
+    come from all ratings.
+    """
+    hot = hot_ratings(ratings, hot_key_rows)
+    chosen = salted_join(ratings, items.select("business_id").distinct(), ["business_id"], "business_id", hot.items,
+                         salt_from="user_id", how="left_semi")
+    pairs = cooccurrence_weights(item_cooccurrence(chosen, hot).where("item_a != item_b"), row_totals(ratings, hot))
     ranked = top_k_per_group(pairs, ["item_a"], [F.desc("weight"), F.asc("item_b")], n, rank_col="rank")
     return ranked.select(F.col("item_a").alias("business_id"), F.col("rank").cast("int"),
                          F.col("item_b").alias("similar_id"), "weight", "co_count")
@@ -258,6 +263,8 @@ def holdout_quality(review: DataFrame, business: DataFrame, k: int = 8,
     stars and date), the latest one (largest date, then review_id) is held
     out; recommendations are computed from all other reviews, and a user is a
     hit when the held-out business is among their ``k`` recommendations.
+    Businesses a user knows are never recommended, so a user whose latest review
+    is of a business they reviewed before is counted in ``repeat_visits`` only.
     Results are per home city (computed on the training reviews): users
     evaluated, users served with any recommendation, hits and hit rate.  The
     latest review is chosen with ``max_by``, which aggregates partially, so a
@@ -274,17 +281,22 @@ def holdout_quality(review: DataFrame, business: DataFrame, k: int = 8,
               .select("user_id", F.col("h.review_id").alias("held_review"), F.col("h.business_id").alias("held_business")))
     training = usable.join(latest.select(F.col("held_review").alias("review_id")), "review_id", "left_anti")
     ratings = materialize(rating_matrix(training), "holdout-ratings")
-    homes = home_location(ratings, business_locations(business))
-    co = item_cooccurrence(ratings, hot_key_rows)
-    recs = recommend_from_matrices(ratings, co, business, k, hot_key_rows)
+    hot = hot_ratings(ratings, hot_key_rows)
+    homes = home_location(ratings, business_locations(business), hot)
+    recs = recommend_from_matrices(ratings, item_cooccurrence(ratings, hot), business, k, hot)
+    known = (ratings.select("user_id", F.col("business_id").alias("held_business"))
+             .join(latest, ["user_id", "held_business"], "left_semi")
+             .select("user_id").withColumn("repeat", F.lit(True)))
     served = recs.select("user_id").distinct().withColumn("served", F.lit(True))
     hits = (recs.select("user_id", F.col("business_id").alias("held_business"))
             .join(latest.select("user_id", "held_business"), ["user_id", "held_business"], "left_semi")
             .select("user_id").distinct().withColumn("hit", F.lit(True)))
     evaluated = (latest.join(homes.select("user_id", "city", "state"), "user_id")
-                 .join(served, "user_id", "left").join(hits, "user_id", "left"))
+                 .join(known, "user_id", "left").join(served, "user_id", "left").join(hits, "user_id", "left"))
+    first_visit = F.col("repeat").isNull()
     return (evaluated.groupBy("city", "state")
-            .agg(F.count(F.lit(1)).alias("evaluated"),
-                 F.count("served").alias("served"),
-                 F.count("hit").alias("hits"))
-            .withColumn("hit_rate", F.col("hits") / F.col("evaluated")))
+            .agg(F.count_if(first_visit).alias("evaluated"),
+                 F.count_if(first_visit & F.col("served")).alias("served"),
+                 F.count("hit").alias("hits"),
+                 F.count("repeat").alias("repeat_visits"))
+            .withColumn("hit_rate", F.try_divide("hits", "evaluated")))

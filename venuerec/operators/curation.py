@@ -79,7 +79,7 @@ def curate_restaurant_reviews(business: DataFrame, review: DataFrame,
     restaurants = (curate_restaurants(business)
                    .select("business_id", F.col("city").alias("bus_city")))
     reviews = review.select(*REVIEW_COLUMNS).where(F.col("business_id").isNotNull())
-    hot = hot_keys(reviews, "business_id", hot_key_rows) if hot_key_rows else {}
+    hot = hot_keys(reviews, "business_id", hot_key_rows)
     joined = salted_join(reviews, restaurants, ["business_id"], "business_id", hot, salt_from="review_id")
     return joined.dropDuplicates(["review_id"]).select(*CURATED_REVIEW_COLUMNS)
 

@@ -93,6 +93,12 @@ def base_forms(lex_sense: DataFrame, lex_exception: DataFrame) -> DataFrame:
             .select("form", F.col("b.lemma").alias("lemma")))
 
 
+def lemma_forms(lexicon: dict[str, DataFrame]) -> DataFrame:
+    """``base_forms`` without the stop words."""
+    return (base_forms(lexicon["lex_sense"], lexicon["lex_exception"])
+            .where(~F.col("form").isin(*ENGLISH_STOP_WORDS)))
+
+
 def word_classes(lex_sense: DataFrame, lex_tag: DataFrame) -> DataFrame:
     """Each lemma as 'noun', 'opinion' or 'other', from its first sense and its tag."""
     first = (lex_sense.groupBy("lemma")
@@ -190,8 +196,7 @@ def vocabulary(lexicon: dict[str, DataFrame]) -> DataFrame:
     opinion word that has no adjective sense and so never pairs).
     """
     sense, tag = lexicon["lex_sense"], lexicon["lex_tag"]
-    forms = (base_forms(sense, lexicon["lex_exception"])
-             .where(~F.col("form").isin(*ENGLISH_STOP_WORDS)))
+    forms = lemma_forms(lexicon)
     classes = word_classes(sense, tag).select("lemma", "word_class")
     aspects = noun_aspects(sense, tag, lexicon["lex_synset"], lexicon["lex_hypernym"])
     scores = opinion_scores(sense, lexicon["lex_synset"])

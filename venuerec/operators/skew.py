@@ -5,78 +5,59 @@ reviews and one user can write a large share of them.  An equi-join on such a
 key sends all of its rows to one task.  ``salted_join`` spreads each hot key
 over several tasks: rows of the larger side get a salt from one of their own
 columns, and the other side's rows for that key are repeated once per salt.
-Only keys found hot are salted, so ordinary keys pay nothing.
 
-Hot keys are found with one aggregate over the key column; at most
-``max_keys`` of them come back to the driver, so what is collected has a fixed
-bound whatever the data size.
+The hot keys are a table, never a list on the driver, so neither their number
+nor their salts have a limit.  Where no key is hot, the join stays plain.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_HOT_KEY_ROWS = 200_000
-DEFAULT_MAX_HOT_KEYS = 64
-DEFAULT_MAX_SALT = 64
+from venuerec.session import materialize
 
+DEFAULT_HOT_KEY_ROWS = 200_000
+# A self-join makes the square of a key's rows, which are cheap to make and summed at once.
+PAIRS_PER_ROW = 100
 
-def hot_keys(df: DataFrame, key: str, min_rows: int,
-             rows_per_salt: int | None = None, max_keys: int = DEFAULT_MAX_HOT_KEYS,
-             max_salt: int = DEFAULT_MAX_SALT) -> dict:
-    """Keys with at least ``min_rows`` rows, mapped to the number of salts to use."""
-    per_salt = rows_per_salt or min_rows
-    rows = (df.where(F.col(key).isNotNull())
-            .groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= min_rows)
-            .orderBy(F.desc("_rows"))
-            .limit(max_keys)
-            .collect())
-    return {r[key]: max(2, min(max_salt, math.ceil(r["_rows"] / per_salt))) for r in rows}
 
+def hot_keys(df: DataFrame, key: str, rows_per_task: int | None, self_join: bool = False) -> DataFrame | None:
+    """(hot_key, salts) for each key whose join is too much for one task; None if there is none.
 
-def hot_keys_by_column(df: DataFrame, keys: list[str], min_rows: int,
-                       max_keys: int = DEFAULT_MAX_HOT_KEYS, max_salt: int = DEFAULT_MAX_SALT) -> dict:
-    """``hot_keys`` for several columns of one frame with a single aggregate job."""
-    tagged = None
-    for key in keys:
-        part = df.where(F.col(key).isNotNull()).select(F.lit(key).alias("_col"), F.col(key).cast("string").alias("_key"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    rows = (tagged.groupBy("_col", "_key").agg(F.count(F.lit(1)).alias("_rows"))
-            .where(F.col("_rows") >= min_rows)
-            .orderBy(F.desc("_rows"))
-            .limit(max_keys * len(keys))
-            .collect())
-    found = {key: {} for key in keys}
-    for r in rows:
-        if len(found[r["_col"]]) < max_keys:
-            found[r["_col"]][r["_key"]] = max(2, min(max_salt, math.ceil(r["_rows"] / min_rows)))
-    return found
+    A key is hot with more than ``rows_per_task`` rows.  With ``self_join`` it is
+    also hot when its rows make more than ``PAIRS_PER_ROW`` times as many pairs.
+    ``rows_per_task`` None finds nothing.
+    """
+    if rows_per_task is None:
+        return None
+    rows = F.col("rows").cast("double")
+    tasks = rows / rows_per_task
+    if self_join:
+        tasks = F.greatest(tasks, rows * rows / (PAIRS_PER_ROW * rows_per_task))
+    found = materialize(df.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("hot_key"))
+                        .agg(F.count(F.lit(1)).alias("rows")).where(tasks > 1)
+                        .select("hot_key", F.least(F.ceil(tasks), F.col("rows")).alias("salts")), "hot-keys")
+    return None if found.isEmpty() else found
 
 
 def salted_join(big: DataFrame, other: DataFrame, on: list[str], hot_column: str,
-                hot: dict, salt_from: str, how: str = "inner") -> DataFrame:
+                hot: DataFrame | None, salt_from: str, how: str = "inner") -> DataFrame:
     """Equi-join ``big`` with ``other`` on ``on``, splitting the hot values of ``hot_column``.
 
-    ``hot`` maps hot values to a salt count (see ``hot_keys``).  ``salt_from`` is
-    a column of ``big`` that spreads a hot key's rows evenly (for example the
-    user when joining on the business).  Without hot keys this is a plain join.
+    ``hot`` is a table of ``hot_keys``.  ``salt_from`` is a column of ``big`` that
+    spreads a hot key's rows evenly (for example the user when joining on the
+    business).  Without hot keys this is a plain join.
     """
-    if not hot:
-        return big.join(other, on, how)
     if how not in ("inner", "left_semi"):
         raise ValueError("salted_join supports inner and left_semi joins")
-    pairs = []
-    for value, salts in hot.items():
-        pairs += [F.lit(value), F.lit(int(salts))]
-    salt_map = F.create_map(*pairs)
+    if hot is None:
+        return big.join(other, on, how)
 
-    def salts_of(column: str):
-        return F.coalesce(salt_map[F.col(column)], F.lit(1))
+    def with_salts(side: DataFrame) -> DataFrame:
+        return (side.join(hot, F.col(hot_column) == F.col("hot_key"), "left")
+                .withColumn("salts", F.coalesce("salts", F.lit(1))).drop("hot_key"))
 
-    big_s = big.withColumn("_salt", F.pmod(F.xxhash64(F.col(salt_from)), salts_of(hot_column)).cast("int"))
-    other_s = other.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts_of(hot_column) - 1)))
-    return big_s.join(other_s, on + ["_salt"], how).drop("_salt")
+    big_s = with_salts(big).withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.col("salts"))).drop("salts")
+    other_s = with_salts(other).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1)))
+    return big_s.join(other_s.drop("salts"), on + ["_salt"], how).drop("_salt")

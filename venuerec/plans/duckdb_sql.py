@@ -311,11 +311,13 @@ training AS (SELECT review_id, user_id, business_id, stars FROM u WHERE review_i
 """ + _CF_CTES.format(review="training", business="business") + """,
 ev AS (SELECT l.user_id, h.city, h.state,
               EXISTS (SELECT 1 FROM topk WHERE topk.user_id = l.user_id) AS served,
-              EXISTS (SELECT 1 FROM topk WHERE topk.user_id = l.user_id AND topk.business_id = l.held_business) AS hit
+              EXISTS (SELECT 1 FROM topk WHERE topk.user_id = l.user_id AND topk.business_id = l.held_business) AS hit,
+              EXISTS (SELECT 1 FROM training t WHERE t.user_id = l.user_id AND t.business_id = l.held_business) AS again
        FROM latest l JOIN h ON h.user_id = l.user_id)
-SELECT city, state, CAST(count(*) AS BIGINT) AS evaluated, CAST(count(*) FILTER (WHERE served) AS BIGINT) AS served,
-       CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS hits,
-       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / count(*) AS hit_rate
+SELECT city, state, CAST(count(*) FILTER (WHERE NOT again) AS BIGINT) AS evaluated,
+       CAST(count(*) FILTER (WHERE served AND NOT again) AS BIGINT) AS served,
+       CAST(count(*) FILTER (WHERE hit) AS BIGINT) AS hits, CAST(count(*) FILTER (WHERE again) AS BIGINT) AS repeat_visits,
+       CAST(count(*) FILTER (WHERE hit) AS DOUBLE) / nullif(count(*) FILTER (WHERE NOT again), 0) AS hit_rate
 FROM ev GROUP BY 1, 2
 """
 

@@ -133,6 +133,17 @@ def curated_serving_table_job(spark: SparkSession, business: DataFrame, review:
     return serving_table_job(spark, restaurants, reviews, lexicon, k, f"{out}/chain")
 
 
+def visitor_searches_job(spark: SparkSession, business: DataFrame, review: DataFrame, searches: DataFrame,
+                         lexicon: dict[str, DataFrame], out: str) -> DataFrame:
+    """Answer a table of visitor searches and export the answers as one CSV file, best-rated first.
+
+    Only the reviews of businesses that can appear in an answer are scored.
+    """
+    result = search.search_results_scored(business, review, searches, lexicon)
+    files.export_csv(result, out, [F.asc("search_id"), F.desc("stars"), F.asc("businessId")])
+    return read_export(spark, out, result.schema)
+
+
 def visitor_search_job(spark: SparkSession, business: DataFrame, review: DataFrame, profiles: DataFrame | None,
                        city: str, state: str, keywords: str, k: int, out: str,
                        lexicon: dict[str, DataFrame] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from venuerec.operators import lexicon as lx
 from venuerec.operators import reports, search, serving
 from venuerec.operators.ranking import dense_row_ids
 from venuerec.plans import jobs
-from venuerec.session import new_run_dir
+from venuerec.session import materialize, new_run_dir
 from venuerec.sources import files
 from venuerec.streaming import jobs as streams
 from venuerec.streaming.micro_batches import stage_files
@@ -62,6 +62,11 @@ def business_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------- collaborative filtering
 
+def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating matrix, written once for the several steps that read it."""
+    return materialize(cf.rating_matrix(_review(spark, data_dir)), "rating-matrix")
+
+
 def rating_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Review count and star sum for every (user, business) pair that has usable reviews."""
     return cf.rating_matrix(_review(spark, data_dir))
@@ -79,33 +84,37 @@ def business_reviewers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def item_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often two businesses share reviewers, weighted by review counts, diagonal included."""
-    return cf.item_cooccurrence(cf.rating_matrix(_review(spark, data_dir)))
+    ratings = _ratings(spark, data_dir)
+    return cf.item_cooccurrence(ratings, cf.hot_ratings(ratings))
 
 
 def cooccurrence_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-occurrence divided by its row total: the weight one business gives another."""
-    ratings = cf.rating_matrix(_review(spark, data_dir))
-    return cf.cooccurrence_weights(cf.item_cooccurrence(ratings), cf.row_totals(ratings))
+    ratings = _ratings(spark, data_dir)
+    hot = cf.hot_ratings(ratings)
+    return cf.cooccurrence_weights(cf.item_cooccurrence(ratings, hot), cf.row_totals(ratings, hot))
 
 
 def predicted_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's affinity for every business co-occurring with one they reviewed."""
-    ratings = cf.rating_matrix(_review(spark, data_dir))
-    return cf.predicted_scores(ratings, cf.item_cooccurrence(ratings), cf.row_totals(ratings))
+    ratings = _ratings(spark, data_dir)
+    hot = cf.hot_ratings(ratings)
+    return cf.predicted_scores(ratings, cf.item_cooccurrence(ratings, hot), cf.row_totals(ratings, hot), hot)
 
 
 def home_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's most-reviewed (city, state), with its vote count."""
-    ratings = cf.rating_matrix(_review(spark, data_dir))
-    return cf.home_location(ratings, cf.business_locations(_business(spark, data_dir)))
+    ratings = _ratings(spark, data_dir)
+    return cf.home_location(ratings, cf.business_locations(_business(spark, data_dir)), cf.hot_ratings(ratings))
 
 
 def home_candidate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the unseen businesses in each user's home city, before the top-k cut."""
-    ratings = cf.rating_matrix(_review(spark, data_dir))
+    ratings = _ratings(spark, data_dir)
+    hot = cf.hot_ratings(ratings)
     locations = cf.business_locations(_business(spark, data_dir))
-    return cf.home_candidate_scores(ratings, cf.item_cooccurrence(ratings), cf.row_totals(ratings),
-                                    cf.home_location(ratings, locations), locations)
+    return cf.home_candidate_scores(ratings, cf.item_cooccurrence(ratings, hot), cf.row_totals(ratings, hot),
+                                    cf.home_location(ratings, locations, hot), locations, hot)
 
 
 def recommend_top_k_home(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,10 +134,8 @@ def number_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each restaurant, the ten restaurants its reviewers weigh highest ('people also liked')."""
-    ratings = cf.rating_matrix(_review(spark, data_dir))
-    weights = cf.cooccurrence_weights(cf.item_cooccurrence(ratings), cf.row_totals(ratings))
-    restaurants = curation.curate_restaurants(_business(spark, data_dir))
-    return cf.similar_items(weights, restaurants, 10)
+    ratings = _ratings(spark, data_dir)
+    return cf.similar_items(ratings, curation.curate_restaurants(_business(spark, data_dir)), 10)
 
 
 def recommend_restaurants_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +176,8 @@ def review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review's tokens replaced by lexicon base forms; unknown words dropped."""
-    return aspects.lemmatize_tokens(_review(spark, data_dir), _lexicon(spark, data_dir))
+    lexicon = {name: load(spark, data_dir, name) for name in ("lex_sense", "lex_exception")}
+    return aspects.lemmatize_tokens(_review(spark, data_dir), lexicon)
 
 
 def word_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,9 +265,10 @@ def visitor_keyword_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitor_search_results(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each visitor search, the k best-rated profiled matches in its city with aspect scores."""
-    return search.search_results(_business(spark, data_dir), _review(spark, data_dir),
-                                 _searches(spark, data_dir), _profiles(spark, data_dir))
+    """For each visitor search, the k best-rated profiled matches in its city, exported as one CSV file."""
+    out = new_run_dir(spark, "visitor-searches")
+    return jobs.visitor_searches_job(spark, _business(spark, data_dir), _review(spark, data_dir),
+                                     _searches(spark, data_dir), _lexicon(spark, data_dir), out)
 
 
 def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -348,8 +357,8 @@ def cuisine_aspect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def recommendation_coverage_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per home city: users, users served, recommendations made."""
     business, review = _business(spark, data_dir), _review(spark, data_dir)
-    ratings = cf.rating_matrix(review)
-    homes = cf.home_location(ratings, cf.business_locations(business))
+    ratings = _ratings(spark, data_dir)
+    homes = cf.home_location(ratings, cf.business_locations(business), cf.hot_ratings(ratings))
     recs = cf.recommend_top_k_home(review, business, RECOMMENDATIONS_PER_USER)
     return reports.recommendation_coverage_by_city(homes, recs)
 

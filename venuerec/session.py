@@ -51,7 +51,10 @@ def build_session(app_name: str = "venuerec", master: str | None = None,
 
 
 def work_root(spark: SparkSession) -> str:
-    """The checkpoint folder of the session, setting one only where it is unset."""
+    """The checkpoint folder of the session, setting one only where it is unset.
+
+    On a cluster, a warehouse on the driver's own disk cannot stand in for it.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -59,6 +62,8 @@ def work_root(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and warehouse.startswith(("file:", "/")):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = warehouse.rstrip("/") + "/_venuerec_checkpoints"
     sc.setCheckpointDir(configured)
     return (sc.getCheckpointDir() or configured).rstrip("/")
