@@ -38,15 +38,16 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources' words follow their weights."""
+    """Repeat or leave out documents so that the sources' words follow their weights; ``copy`` numbers the repeats."""
     copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
     repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(docs.columns)
+    return repeated.select(*docs.columns, "copy")
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document, with merge-dropout."""
-    return docs.select("doc_id", "source", encode_pieces(F.col("text"), piece_model()).alias("pieces"))
+    """Token ids of every document, with merge-dropout of its own for each copy."""
+    pieces = encode_pieces(F.col("text"), piece_model(), key=F.struct("doc_id", "copy"))
+    return docs.select("doc_id", "source", pieces.alias("pieces"))
 
 
 STAGES = [

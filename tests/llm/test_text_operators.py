@@ -46,7 +46,24 @@ def test_words_merged_together_equal_words_merged_alone():
     codec = PieceCodec(MODEL, dropout=0.2, seed=4)
     draw = random.Random(2)
     words = [" " + "".join(draw.choices("aeinrst", k=draw.randint(1, 15))) for _ in range(500)]
-    assert codec.merge_together(words, 1) == [codec._piece_ids(w, 1) for w in words]
+    drops = np.array([draw.getrandbits(45) & draw.getrandbits(45) for _ in words])
+    ids, steps = codec.merge_together(words, drops)
+    assert ids == [codec._piece_ids(w, {i for i in range(45) if d >> i & 1}) for w, d in zip(words, drops.tolist())]
+    assert steps.max() < 45
+
+
+def test_every_occurrence_of_a_word_draws_its_own_dropout(spark):
+    rows = spark.range(300).select("id", F.lit("information " * 20 + "x" * 40).alias("text"))
+    out = rows.select("text", encode_pieces(F.col("text"), MODEL, key=F.col("id")).alias("pieces"))
+    out = out.withColumn("back", decode_pieces(F.col("pieces"), MODEL)).collect()
+    assert all(r.back == r.text for r in out) and len({tuple(r.pieces) for r in out}) == 300
+    codec = PieceCodec(MODEL)
+    found = codec.encode(["information"] * 20_000, range(20_000))
+    draw = random.Random(6)
+    want = [codec._piece_ids(" information", {i for i in range(33) if draw.random() < 0.1}) for _ in range(20_000)]
+    assert len(set(found)) > 20
+    assert all(abs(found.count(ids) - want.count(ids)) < 600 for ids in set(want))
+    assert codec.encode(["information"], [7]) == found[7:8]  # whatever else is encoded
 
 
 def _spans_by_pattern(text):

@@ -53,7 +53,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document with merge-dropout and check that decoding restores its text."""
     model = piece_model()
-    encoded = load(spark, data_dir, "documents").select("doc_id", "text", encode_pieces(F.col("text"), model).alias("pieces"))
+    pieces = encode_pieces(F.col("text"), model, key=F.col("doc_id"))
+    encoded = load(spark, data_dir, "documents").select("doc_id", "text", pieces.alias("pieces"))
     return encoded.select("doc_id", "pieces", F.coalesce(F.size("pieces"), F.lit(0)).alias("n_pieces"),
                           decode_pieces(F.col("pieces"), model).eqNullSafe(F.col("text")).alias("lossless"))
 
