@@ -88,6 +88,10 @@ def test_plain_spans_follow_the_patterns():
     ("call plus four nine three zero one two three four five six seven ok",
      "plus four nine three zero one two three four five six seven"),
     ("we met at noon dot it was fine", None),
+    ("host 192[.]168[.]1[.]1 is down", "192[.]168[.]1[.]1"),
+    ("joe at example (dot) com", "joe at example (dot) com"),
+    ("see (dot) and look at example.com", None),
+    ("call plus 49 30 1234 5678 ok", "plus 49 30 1234 5678"),
 ])
 def test_disguised_data_is_found_at_its_place(text, hidden):
     plain, spans = find_spans(text)

@@ -44,12 +44,16 @@ _ONE_SPELLED = re.compile(rf"{_DIGIT_WORD}", re.I)
 _PLUS = re.compile(r"(?<![A-Za-z])plus[ -](?=[0-9])", re.I)
 _OPEN, _SHUT = r"[\[({<]", r"[\])}>]"
 _BRACKETED_AT = re.compile(rf"\s?{_OPEN}\s?(?:at|@)\s?{_SHUT}\s?", re.I)
-_BRACKETED_DOT = re.compile(rf"\s?{_OPEN}\s?(?:dot|point|\.)\s?{_SHUT}\s?", re.I)
-# Bare words need the whole address up to a well-known top domain: "at" and "dot" alone are ordinary words.
-TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|eu|uk|de|fr"
-_BARE = re.compile(r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9_%+-]+(?:(?: dot |\.)[A-Za-z0-9_%+-]+)*(?: at |@)"
-                   rf"[A-Za-z0-9-]+(?:(?: dot |\.)[A-Za-z0-9-]+)*(?: dot |\.)(?:{TOP_DOMAINS})(?![A-Za-z0-9-])", re.I)
-_BARE_AT, _BARE_DOT = re.compile(" at ", re.I), re.compile(" dot ", re.I)
+_DOT_IN_BRACKETS = rf"\s?{_OPEN}\s?(?:dot|point|\.)\s?{_SHUT}\s?"
+_BRACKETED_DOT = re.compile(_DOT_IN_BRACKETS, re.I)
+# A bare "at" needs a top domain at the end, and none that is an English word: "at" and "dot" alone are ordinary words.
+TOP_DOMAINS = "com org net edu gov info biz io eu uk de fr"
+_DOT, _NAME, _LABEL = rf"(?: dot |\.|{_DOT_IN_BRACKETS})", "[A-Za-z0-9_%+-]+", "[A-Za-z0-9-]+"
+_SPOKEN = re.compile(rf"(?<![A-Za-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME})*"
+                     rf"(?:@{_LABEL}(?:{_DOT}{_LABEL})*{_DOT}(?:{'|'.join(TOP_DOMAINS.split())})"
+                     rf"| at {_LABEL}(?:{_DOT}{_LABEL})*{_DOT}(?:{'|'.join(TOP_DOMAINS.split())}))(?![A-Za-z0-9-])", re.I)
+_SPOKEN_DOT = re.compile(rf" dot |{_DOT_IN_BRACKETS}", re.I)
+_SPOKEN_SIGN = re.compile(rf" at | dot |{_DOT_IN_BRACKETS}", re.I)
 
 Span = tuple[str, int, int]
 
@@ -158,17 +162,18 @@ def deobfuscate(text: str) -> Rewritten:
         now = now.replace([(m.start(), m.end(), new) for m in _LIKELY.finditer(now.text)
                            if (new := _ascii(m[0])) != m[0]])
     lower = now.text.lower()
-    if any(word in lower for word in SPELLED_DIGITS):
+    if any(word in lower for word in (*SPELLED_DIGITS, "oh")):
         now = now.replace([(m.start() + w.start(), m.start() + w.end(), _figure(w[0]))
                            for m in _SPELLED.finditer(now.text) for w in _ONE_SPELLED.finditer(m[0])])
+    if "plus" in lower:
         now = now.replace([(m.start(), m.end(), "+") for m in _PLUS.finditer(now.text)])
     now = now.replace([(*m.span(), "@") for m in _BRACKETED_AT.finditer(now.text)])
-    if "@" in now.text or " dot " in lower:
+    if _SPOKEN_DOT.search(now.text):
+        # An address without any spoken dot is left alone: "look at example.com".
+        now = now.replace([(m.start() + w.start(), m.start() + w.end(), "@" if w[0].lower() == " at " else ".")
+                           for m in _SPOKEN.finditer(now.text) if _SPOKEN_DOT.search(m[0])
+                           for w in _SPOKEN_SIGN.finditer(m[0])])
         now = now.replace([(*m.span(), ".") for m in _BRACKETED_DOT.finditer(now.text)])
-    if " dot " in lower:
-        for word, sign in ((_BARE_AT, "@"), (_BARE_DOT, ".")):
-            now = now.replace([(m.start() + w.start(), m.start() + w.end(), sign)
-                               for m in _BARE.finditer(now.text) for w in word.finditer(m[0])])
     return now
 
 
