@@ -98,6 +98,12 @@ def test_disguised_data_is_found_at_its_place(text, hidden):
     assert not plain and [text[a:b] for _, a, b in spans] == ([hidden] if hidden else [])
 
 
+@pytest.mark.parametrize("address", ["john (dot) doe@example.com", "jоhn.doe@example.com"])  # made up; the second has a Cyrillic letter
+def test_a_disguised_address_is_found_whole_around_a_plain_one(address):
+    plain, spans = find_spans(f"to {address} now")
+    assert len(plain) == 1 and plain[0] in spans and ("email", 3, 3 + len(address)) in spans
+
+
 def test_masking_keeps_the_rest_of_the_text(spark):
     rows = spark.createDataFrame([("mail a@b.de or c@d.org.",), (None,), ("",), ("none",)], "text string")
     out = rows.select(masked_text(F.col("text"), personal_data(F.col("text"))["all"]).alias("t")).collect()

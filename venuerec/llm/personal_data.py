@@ -184,7 +184,7 @@ def _figure(word: str) -> str:
 def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     """(plain spans, all spans) of a whole text, in code points, end exclusive.
 
-    A disguised span is added where no plain span overlaps it.
+    A disguised span is added unless a plain span covers it whole.
     """
     if not text:
         return [], []
@@ -193,9 +193,9 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not rewritten.steps:
         return plain, plain
     added = [(kind, *rewritten.source(start, end)) for kind, start, end in plain_spans(rewritten.text)]
-    taken = sorted((start, end) for _, start, end in plain)
-    free = [s for s in added if not any(start < s[2] and s[1] < end for start, end in taken)]
-    return plain, _sorted([*plain, *free])
+    known = set(plain)
+    more = [s for s in added if s not in known and not any(start <= s[1] and s[2] <= end for _, start, end in plain)]
+    return plain, _sorted([*plain, *more])
 
 
 def personal_data(text: Column) -> Column:
