@@ -92,6 +92,10 @@ def test_plain_spans_follow_the_patterns():
     ("joe at example (dot) com", "joe at example (dot) com"),
     ("see (dot) and look at example.com", None),
     ("call plus 49 30 1234 5678 ok", "plus 49 30 1234 5678"),
+    ("so anna at mail dot example dot nl", "anna at mail dot example dot nl"),
+    ("so anna (at) example dot es", "anna (at) example dot es"),
+    ("so anna (at) example dot it", "anna (at) example dot it"),
+    ("host 192 dot 168 dot 1 dot 1 is down", "192 dot 168 dot 1 dot 1"),
 ])
 def test_disguised_data_is_found_at_its_place(text, hidden):
     plain, spans = find_spans(text)

@@ -47,13 +47,20 @@ _BRACKETED_AT = re.compile(rf"\s?{_OPEN}\s?(?:at|@)\s?{_SHUT}\s?", re.I)
 _DOT_IN_BRACKETS = rf"\s?{_OPEN}\s?(?:dot|point|\.)\s?{_SHUT}\s?"
 _BRACKETED_DOT = re.compile(_DOT_IN_BRACKETS, re.I)
 # A bare "at" needs a top domain at the end, and none that is an English word: "at" and "dot" alone are ordinary words.
-TOP_DOMAINS = "com org net edu gov info biz io eu uk de fr"
+TOP_DOMAINS = """com org net edu gov mil int info biz aero coop jobs mobi museum tel xxx arpa eu dev app xyz online
+ac ad ae af ag ai al ao aq ar au aw ax az ba bb bd bf bg bh bi bj bm bn bo br bs bt bw bz ca cc cd cf cg ch ci ck cl
+cm cn co cr cu cv cw cx cy cz de dj dk dm dz ec ee eg er es et fi fj fk fm fo fr ga gb gd ge gf gg gh gi gl gm gn gp gq
+gr gs gt gu gw gy hk hm hn hr ht hu id ie il im io iq ir je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr
+ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc ne nf ng ni nl np nr nu nz om pa pe pf
+pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn sr ss st su sv sx sy sz tc td tf
+tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"""
 _DOT, _NAME, _LABEL = rf"(?: dot |\.|{_DOT_IN_BRACKETS})", "[A-Za-z0-9_%+-]+", "[A-Za-z0-9-]+"
 _SPOKEN = re.compile(rf"(?<![A-Za-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME})*"
-                     rf"(?:@{_LABEL}(?:{_DOT}{_LABEL})*{_DOT}(?:{'|'.join(TOP_DOMAINS.split())})"
+                     rf"(?:@{_LABEL}(?:{_DOT}{_LABEL})*{_DOT}[A-Za-z]{{2,}}"
                      rf"| at {_LABEL}(?:{_DOT}{_LABEL})*{_DOT}(?:{'|'.join(TOP_DOMAINS.split())}))(?![A-Za-z0-9-])", re.I)
 _SPOKEN_DOT = re.compile(rf" dot |{_DOT_IN_BRACKETS}", re.I)
 _SPOKEN_SIGN = re.compile(rf" at | dot |{_DOT_IN_BRACKETS}", re.I)
+_DOT_IN_NUMBER = re.compile(r"(?<=[0-9]) dot (?=[0-9])", re.I)
 
 Span = tuple[str, int, int]
 
@@ -173,7 +180,8 @@ def deobfuscate(text: str) -> Rewritten:
         now = now.replace([(m.start() + w.start(), m.start() + w.end(), "@" if w[0].lower() == " at " else ".")
                            for m in _SPOKEN.finditer(now.text) if _SPOKEN_DOT.search(m[0])
                            for w in _SPOKEN_SIGN.finditer(m[0])])
-        now = now.replace([(*m.span(), ".") for m in _BRACKETED_DOT.finditer(now.text)])
+        for dot in (_BRACKETED_DOT, _DOT_IN_NUMBER):
+            now = now.replace([(*m.span(), ".") for m in dot.finditer(now.text)])
     return now
 
 
