@@ -151,6 +151,16 @@ def test_page_text_on_pages_that_training_did_not_see(spark):
     assert [b.text for b in leaf_blocks("<p>a<b>b</b>c<p title='>'>d</div><br>")] == ["abc", "d"]
 
 
+def test_an_open_head_ends_where_the_page_begins():
+    for start in ("<body><p>", "<p>", "<b></b>", "", "</head><body>"):
+        blocks = leaf_blocks(f"<html><head><title>T</title><meta name=a>\n{start}Some text<p>and more")
+        assert [b.text for b in blocks] == ["Some text", "and more"]
+
+
+def test_formulas_are_part_of_their_line():
+    assert [b.text for b in leaf_blocks("<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> holds</p>")] == ["so x=2 holds"]
+
+
 def test_quality_network_on_held_out_documents(spark, sf001):
     documents, labels = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "labels"))
     network = fit_quality_network(documents, labels)

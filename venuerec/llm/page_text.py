@@ -19,15 +19,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text inside these is never shown as text.
-HIDDEN = "script style noscript template svg math iframe object head"
+HIDDEN = "script style noscript template svg iframe object head"
 # Tags that run within a line of text; all others end a block.
 INLINE = ("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small "
-          "span strike strong sub sup time tt u var wbr")
+          "span strike strong sub sup time tt u var wbr "
+          "math maction annotation annotation-xml menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded "
+          "mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder "
+          "munderover none semantics")
+# Tags that can stand in a head; any other one, and any text, ends a head that was left open.
+IN_HEAD = "html head title base basefont bgsound link meta noframes noscript script style template"
 # Tags that only shape text; the part of the page that a block belongs to is the nearest other ancestor.
 SHAPING = "p li h1 h2 h3 h4 h5 h6 blockquote pre dt dd tr td th tbody thead table figure figcaption center"
 VOID = "area base br col embed hr img input link meta param source track wbr"
 
-_HIDDEN, _INLINE, _SHAPING, _VOID = (frozenset(x.split()) for x in (HIDDEN, INLINE, SHAPING, VOID))
+_HIDDEN, _INLINE, _SHAPING, _VOID, _IN_HEAD = (frozenset(x.split()) for x in (HIDDEN, INLINE, SHAPING, VOID, IN_HEAD))
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
@@ -51,8 +56,8 @@ def leaf_blocks(page: str) -> list[Block]:
     """Blocks with text, in page order; character references decoded, white space made single.
 
     Unclosed and misplaced tags are read as browsers do in the plain cases: a new
-    paragraph or list item ends an open one, and a closing tag without an opening
-    one is ignored.
+    paragraph or list item ends an open one, what cannot stand in a head ends it,
+    and a closing tag without an opening one is ignored.
     """
     blocks: list[Block] = []
     stack: list[tuple[str, tuple[str, ...], tuple[str, ...]]] = []  # open tags, each with what blocks in it get
@@ -64,6 +69,8 @@ def leaf_blocks(page: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
+            if stack and stack[-1][0] == "head":
+                stack.pop()
             blocks.append(Block(text, min(1.0, linked / len(text)), *(stack[-1][1:] if stack else ((), ()))))
         parts.clear()
         linked = 0
@@ -82,6 +89,8 @@ def leaf_blocks(page: str) -> list[Block]:
         if tag is None:
             continue
         tag = tag.lower()
+        if stack and stack[-1][0] == "head" and not closing and tag not in _IN_HEAD:
+            stack.pop()
         if tag == "a":
             links_open = 0 if closing else 1
         if tag in _INLINE:
