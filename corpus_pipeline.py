@@ -19,6 +19,11 @@ from venuerec.llm.scratch import Scratch
 from venuerec.sources.tables import load
 
 
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """The same rows with a unique ``row``, written once so that it stays the same; ids can be null or repeat."""
+    return Scratch(spark, "numbered").write(docs.withColumn("row", F.monotonically_increasing_id()))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality network scores below its acceptance score."""
     network = fit_quality_network(docs, load(spark, sf_dir, "labels"))
@@ -39,8 +44,9 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that the sources' words follow their weights; ``copy`` numbers the repeats."""
-    copies = mix_sources(docs).where("copies > 0").select("doc_id", "copies").distinct()
-    repeated = docs.join(copies, "doc_id").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    numbered = _numbered(spark, docs)
+    copies = mix_sources(numbered, carried=("row",)).where("copies > 0").select("row", "copies")
+    repeated = numbered.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return repeated.select(*docs.columns, "copy")
 
 

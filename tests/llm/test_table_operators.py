@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 
+import corpus_pipeline
 from venuerec.llm.archives import archive_and_index, merge_sorted
 from venuerec.llm.chat import format_reply_trees, parse_turns
 from venuerec.llm.components import connected_components
@@ -95,6 +96,13 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert len(out) == len(rows)
 
 
+def test_the_mix_keeps_documents_without_an_id(spark):
+    rows = [(None if i % 2 else i, "w " * (i + 1), "a") for i in range(6)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    out = corpus_pipeline.mix_to_weights(spark, documents, "").collect()
+    assert sorted((r.doc_id or -1, r.text, r.source, r.copy) for r in out) == sorted((i or -1, t, s, 1) for i, t, s in rows)
+
+
 def test_archives_read_back_whole_and_in_order(spark, scratch_dir):
     pages = [(1, "http://www.b.org/x", "é<p>\r\n\r\nWARC/1.1\r\n"), (2, "https://a.org/", "same"), (3, None, "same"),
              (4, "http://[bad", None), (5, "http://a.org/?q=1\n", ""), (6, "http://b.org/x", "same")]

@@ -74,8 +74,8 @@ def _pareto_key(ident: Column, share: Column, size: Column, seed: int) -> Column
 
 def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                 source_column: str = "source", weights: tuple[int, ...] = WEIGHTS,
-                most_copies: int = MOST_COPIES, seed: int = 11) -> DataFrame:
-    """(id, source, size, source_size, target, copies, taken): one row per input row.
+                most_copies: int = MOST_COPIES, seed: int = 11, carried: tuple[str, ...] = ()) -> DataFrame:
+    """(id, source, size, source_size, target, copies, taken, *carried): one row per input row.
 
     ``copies`` says how often the mix takes the document and ``taken`` the words
     that makes.  The words taken from a source end below its target by less than
@@ -86,7 +86,7 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     """
     scratch = Scratch(documents.sparkSession, "mixing")
     sized = scratch.write(documents.select(F.col(id_column).alias("id"), F.col(source_column).alias("source"),
-                                           word_count(F.col(text_column)).alias("size")))
+                                           word_count(F.col(text_column)).alias("size"), *carried))
     targets = scratch.write(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")),
                                            weights, most_copies))
     whole = F.least(F.floor(F.col("target") / F.col("source_size") + 1e-9), F.lit(most_copies))
@@ -117,7 +117,7 @@ def mix_sources(documents: DataFrame, id_column: str = "doc_id", text_column: st
     return (drawn.join(closing, same_source, "left")
             .withColumn("copies", F.when(F.col("size") > 0, copies).otherwise(0))
             .select(F.col("id").alias(id_column), F.col("source").alias(source_column), "size", "source_size",
-                    "target", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+                    "target", "copies", (F.col("copies") * F.col("size")).alias("taken"), *carried))
 
 
 def _cut_keys(drawn: DataFrame) -> DataFrame:
