@@ -133,3 +133,10 @@ def test_best_path_of_a_reply_tree(spark):
     found = {r.tree: parse_turns(r.conversation) for r in format_reply_trees(messages).collect()}
     assert found == {"t": [("user", "q"), ("assistant", "good"), ("user", "")], "u": [("user", "alone")]}
     assert format_reply_trees(messages, paths_per_tree=5).where("tree = 't'").count() == 2
+
+
+def test_messages_without_a_tree_form_one(spark):
+    rows = [(None, 1, None, "user", "q", 0.0), (None, 2, 1, "assistant", "a", 0.0), ("t", 1, None, "user", "x", 0.0)]
+    messages = spark.createDataFrame(rows, "tree string, message int, parent int, role string, text string, score double")
+    found = {r.tree: parse_turns(r.conversation) for r in format_reply_trees(messages).collect()}
+    assert found == {None: [("user", "q"), ("assistant", "a")], "t": [("user", "x")]}

@@ -62,6 +62,11 @@ def trained_text(conversation: str, trained: list[tuple[int, int]]) -> str:
     return "".join(unescape(conversation[start:end]) for start, end in trained)
 
 
+def _with_tree_key(messages: DataFrame) -> DataFrame:
+    """The same with ``tree`` in a struct, which is never null and so joins with itself."""
+    return messages.withColumn("tree", F.struct(F.col("tree").isNull().alias("unnamed"), F.col("tree").alias("name")))
+
+
 def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     """(tree, leaf, message, above): each path's messages, ``above`` counting back from its last one.
 
@@ -70,7 +75,12 @@ def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
     link, then extend the paths from the leaves by 1, 2, 4... messages, so the
     number of joins grows with the logarithm of the longest path and no row holds
     a whole path.  Replies caught in a loop have no root and belong to no path.
+    Messages with a null tree form one tree.
     """
+    return _paths(_with_tree_key(messages)).withColumn("tree", F.col("tree.name"))
+
+
+def _paths(messages: DataFrame) -> DataFrame:
     scratch = Scratch(messages.sparkSession, "reply-paths")
     nodes = scratch.write(messages.select("tree", "message", "parent").dropDuplicates(["tree", "message"]))
     known = nodes.select("tree", F.col("message").alias("parent"))
@@ -97,11 +107,12 @@ def format_reply_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFram
     ``score``.  A path's score is the mean of its messages' scores, a null score
     being 0; of equal paths the longer and then the earlier leaf comes first.  Null roles and
     texts are empty, and of rows that repeat a message any one stands for it.
+    Messages with a null tree form one tree.
     ``trained`` lists the places of the assistant's texts in code points.
     """
     scratch = Scratch(messages.sparkSession, "reply-trees")
-    unique = scratch.write(messages.dropDuplicates(["tree", "message"]))
-    paths = root_to_leaf_paths(unique)
+    unique = scratch.write(_with_tree_key(messages).dropDuplicates(["tree", "message"]))
+    paths = _paths(unique)
     scored = (paths.join(unique.select("tree", "message", "score"), ["tree", "message"]).groupBy("tree", "leaf")
               .agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"), F.count("*").alias("length")))
     best_first = W.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf")
@@ -112,7 +123,7 @@ def format_reply_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFram
             .join(unique.select("tree", "message", "role", "text"), ["tree", "message"])
             .groupBy("tree", "leaf", "score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
             .withColumn("formatted", F.arrow_udf(_format, FORMATTED)("turns"))
-            .select("tree", "leaf", "score", "formatted.conversation", "formatted.trained"))
+            .select(F.col("tree.name").alias("tree"), "leaf", "score", "formatted.conversation", "formatted.trained"))
 
 
 def _format(lists: pa.Array) -> pa.Array:
