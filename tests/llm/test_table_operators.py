@@ -96,6 +96,14 @@ def test_mix_comes_near_its_targets_and_repeats_itself(spark):
     assert len(out) == len(rows)
 
 
+def test_one_row_stays_of_copies_with_equal_or_no_ids(spark):
+    text, other = (" ".join(f"{w}{i}" for i in range(30)) for w in "ab")
+    rows = [(7, text), (7, text), (None, text), (3, text), (None, other), (None, other), (5, None), (None, "")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    out = corpus_pipeline.keep_one_of_near_duplicates(spark, documents, "").collect()
+    assert sorted(map(tuple, out), key=str) == sorted([(3, text), (None, other), (5, None), (None, "")], key=str)
+
+
 def test_the_mix_keeps_documents_without_an_id(spark):
     rows = [(None if i % 2 else i, "w " * (i + 1), "a") for i in range(6)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
