@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from venuerec.llm.archives import archive_and_index
 from venuerec.llm.chat import format_reply_trees, read_back
 from venuerec.llm.line_cleaning import COUNTS, cleaned
+from venuerec.llm.manifest import folded_root, merkle_proofs, row_digest, siblings_digest
 from venuerec.llm.mixing import mix_sources
 from venuerec.llm.near_duplicates import near_duplicate_groups
 from venuerec.llm.page_samples import labelled_pages
@@ -18,6 +19,7 @@ from venuerec.llm.page_text import main_text, train_block_field
 from venuerec.llm.personal_data import personal_data
 from venuerec.llm.pieces import decode_pieces, encode_pieces
 from venuerec.llm.quality_network import ACCEPT_SCORE, fit_quality_network, held_out, quality_score
+from venuerec.llm.token_files import read_token_documents, write_token_blocks
 from venuerec.llm.vectors import near_duplicate_vectors
 from venuerec.session import new_run_dir
 from venuerec.sources.tables import load
@@ -28,6 +30,11 @@ def piece_model() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def byte_level_vocabulary() -> str:
+    """The byte-level BPE vocabulary in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def page_archive_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive all pages as WARC records and return the archives' merged capture index."""
     index = archive_and_index(load(spark, data_dir, "pages"), new_run_dir(spark, "page-archives"))
@@ -107,3 +114,28 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found.plain", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")),
                         F.sha2(listed["plain"], 256).alias("base_sha256"), listed["all"].alias("spans"))
+
+
+def document_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to block files and return each one's place, size and checksum there."""
+    path = new_run_dir(spark, "token-blocks")
+    write_token_blocks(load(spark, data_dir, "documents"), path, byte_level_vocabulary())
+    return read_token_documents(spark, path).select(
+        F.col("id").alias("doc_id"), "start", F.col("n_ids").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def received_document_proofs(documents: DataFrame) -> DataFrame:
+    """Check documents that were sent somewhere against the manifest of the originals.
+
+    ``received_text`` is each document's text as it arrived.  The manifest is built from
+    the originals; a received document is verified if its hash, folded with the
+    original's siblings, gives the root.
+    """
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars")]
+    hashed = documents.select("doc_id", "source", row_digest(*fields, F.col("text")).alias("leaf"),
+                              row_digest(*fields, F.col("received_text")).alias("received_leaf"))
+    proofs = merkle_proofs(hashed, group="source", order="doc_id", digest="leaf")
+    return proofs.select(
+        "doc_id", "leaf", "subroot", "root", siblings_digest(F.col("steps")).alias("proof_sha256"),
+        folded_root(F.col("received_leaf"), F.col("steps")).alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
