@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from venuerec.llm.alignment import COUNTS as ALIGNMENT_COUNTS
+from venuerec.llm.alignment import align_tokens
 from venuerec.llm.archives import archive_and_index
 from venuerec.llm.chat import format_reply_trees, read_back
 from venuerec.llm.line_cleaning import COUNTS, cleaned
@@ -139,3 +141,10 @@ def received_document_proofs(documents: DataFrame) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", siblings_digest(F.col("steps")).alias("proof_sha256"),
         folded_root(F.col("received_leaf"), F.col("steps")).alias("folded_root")
     ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies correspond in every document, with a digest of their groups."""
+    aligned = align_tokens(load(spark, data_dir, "documents"), byte_level_vocabulary(), piece_model())
+    return aligned.select("doc_id", *ALIGNMENT_COUNTS,
+                          F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256"))

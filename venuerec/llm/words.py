@@ -37,12 +37,15 @@ class WordMemo:
     def __init__(self, work: Callable[[list[str]], Iterable], size: Callable[[object], int] = len,
                  most_bytes: int = MEMO_BYTES):
         self.work, self.size, self.most_bytes = work, size, most_bytes
+        self.forget()
+
+    def forget(self) -> None:
         self.known, self.bytes = {}, 0
 
     def __call__(self, words: list[str]) -> list:
         """The value of each word."""
         if self.bytes > self.most_bytes:
-            self.known, self.bytes = {}, 0
+            self.forget()
         found = list(map(self.known.get, words))
         missing = [at for at, value in enumerate(found) if value is None]
         if missing:
