@@ -16,7 +16,7 @@ import numpy as np
 # A word is white space and what follows it.  After other white space, such as a tab, it goes on.
 _WORD = re.compile(r"(?:[ \n]*+[^ \n]++(?<=\s))*+(?:[ \n]*+[^ \n]++|[ \n]++)?")
 _PLAIN = re.compile(r" ?\S+")
-MEMO_BYTES = 128 << 20
+MEMO_BYTES = 256 << 20
 ENTRY_BYTES = 200  # of a dictionary entry, besides its word and value
 WORDS_AT_ONCE = 1000
 
