@@ -12,7 +12,10 @@ nor their salts have a limit.  Where no key is hot, the join stays plain.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from venuerec.session import materialize
@@ -41,18 +44,27 @@ def hot_keys(df: DataFrame, key: str, rows_per_task: int | None, self_join: bool
     return None if found.isEmpty() else found
 
 
-def salted_join(big: DataFrame, other: DataFrame, on: list[str], hot_column: str,
-                hot: DataFrame | None, salt_from: str, how: str = "inner") -> DataFrame:
+def _join(big: DataFrame, other: DataFrame, on: list[str], how: str, also: Column | None) -> DataFrame:
+    """Equi-join on columns of the same name and, where given, on a condition over the other columns."""
+    if also is None:
+        return big.join(other, on, how)
+    matched = other.select(*(F.col(c).alias(f"_matched_{c}" if c in on else c) for c in other.columns))
+    equal = reduce(and_, (F.col(c) == F.col(f"_matched_{c}") for c in on))
+    return big.join(matched, equal & also, how).drop(*(f"_matched_{c}" for c in on))
+
+
+def salted_join(big: DataFrame, other: DataFrame, on: list[str], hot_column: str, hot: DataFrame | None,
+                salt_from: str, how: str = "inner", also: Column | None = None) -> DataFrame:
     """Equi-join ``big`` with ``other`` on ``on``, splitting the hot values of ``hot_column``.
 
     ``hot`` is a table of ``hot_keys``.  ``salt_from`` is a column of ``big`` that
     spreads a hot key's rows evenly (for example the user when joining on the
-    business).  Without hot keys this is a plain join.
+    business).  ``also`` is a further condition.  Without hot keys this is a plain join.
     """
-    if how not in ("inner", "left_semi"):
-        raise ValueError("salted_join supports inner and left_semi joins")
+    if how not in ("inner", "left", "left_semi"):
+        raise ValueError("salted_join supports inner, left and left_semi joins")
     if hot is None:
-        return big.join(other, on, how)
+        return _join(big, other, on, how, also)
 
     def with_salts(side: DataFrame) -> DataFrame:
         return (side.join(hot, F.col(hot_column) == F.col("hot_key"), "left")
@@ -60,4 +72,4 @@ def salted_join(big: DataFrame, other: DataFrame, on: list[str], hot_column: str
 
     big_s = with_salts(big).withColumn("_salt", F.pmod(F.xxhash64(salt_from), F.col("salts"))).drop("salts")
     other_s = with_salts(other).withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("salts") - 1)))
-    return big_s.join(other_s.drop("salts"), on + ["_salt"], how).drop("_salt")
+    return _join(big_s, other_s.drop("salts"), on + ["_salt"], how, also).drop("_salt")

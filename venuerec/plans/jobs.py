@@ -25,6 +25,8 @@ from venuerec.sources import files
 from venuerec.sources.tables import (BUSINESS_SCHEMA, CURATED_REVIEW_SCHEMA, PROFILE_CSV_SCHEMA,
                                      RECOMMENDATION_CSV_SCHEMA, REVIEW_SCHEMA)
 
+FILES_PER_DAY = 4  # at most, so that a busy day takes several tasks
+
 RECOMMENDATION_OUTPUT_SCHEMA = T.StructType([
     T.StructField("user_id", T.StringType()),
     T.StructField("business_id", T.StringType()),
@@ -179,3 +181,33 @@ def ingest_business_feed_job(spark: SparkSession, business: DataFrame, feed: Dat
     feeds.business_quarantine(feed, parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
     feeds.merge_businesses(business, feeds.valid_business_lines(parsed)).write.mode("overwrite").parquet(f"{out}/business")
     return spark.read.schema(BUSINESS_SCHEMA).parquet(f"{out}/business")
+
+
+def load_review_days_job(spark: SparkSession, feed: DataFrame, out: str) -> DataFrame:
+    """Load the review feed day by day, all or nothing, and return what became of each day.
+
+    Every line of a day without malformed lines is written to ``<out>/review/day=<day>``.
+    The strict reader would fail the job, should a malformed line still come up there.
+    """
+    feeds.feed_days(feed).write.parquet(f"{out}/days")
+    days = spark.read.parquet(f"{out}/days")
+    loaded = (feed.withColumn("day", F.to_date("received_at"))
+              .join(days.where("loaded").select("day"), "day", "left_semi"))
+    (feeds.strict_review_lines(loaded, also=("day",)).repartition("day", F.col("line_no") % FILES_PER_DAY)
+     .write.partitionBy("day").parquet(f"{out}/review"))
+    return days
+
+
+def refresh_serving_job(spark: SparkSession, business: DataFrame, review: DataFrame, business_feed: DataFrame,
+                        review_feed: DataFrame, lexicon: dict[str, DataFrame], k: int, out: str) -> DataFrame:
+    """Apply both feeds, rebuild the serving table and write what the web store must change.
+
+    The merged tables are in ``<out>/merged-*``, with the lines set aside, and the new
+    serving table is under ``<out>/after``.
+    """
+    before = curated_serving_table_job(spark, business, review, lexicon, k, f"{out}/before")
+    new_business = ingest_business_feed_job(spark, business, business_feed, f"{out}/merged-business")
+    new_review = ingest_review_feed_job(spark, review, review_feed, f"{out}/merged-review")
+    after = curated_serving_table_job(spark, new_business, new_review, lexicon, k, f"{out}/after")
+    serving.serving_changes(before, after).write.parquet(f"{out}/changes")
+    return spark.read.parquet(f"{out}/changes")

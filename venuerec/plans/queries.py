@@ -15,12 +15,13 @@ from venuerec.operators import aspects
 from venuerec.operators import collaborative as cf
 from venuerec.operators import curation, feeds
 from venuerec.operators import lexicon as lx
-from venuerec.operators import reports, search, serving
+from venuerec.operators import history, places, prediction, preference, reach, reports, search, serving
 from venuerec.operators.ranking import dense_row_ids
 from venuerec.plans import jobs
 from venuerec.session import materialize, new_run_dir
 from venuerec.sources import files
 from venuerec.streaming import jobs as streams
+from venuerec.streaming import sessions
 from venuerec.streaming.micro_batches import stage_files
 from venuerec.sources.tables import load, load_lexicon
 
@@ -158,6 +159,22 @@ def recommendation_csv_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.hand_off_recommendations(spark, recs, out)
 
 
+def recommend_by_aspect_preference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each user, the 8 unseen home-city restaurants that are best at what the user writes about."""
+    return preference.recommend_by_aspects(_business(spark, data_dir), _review(spark, data_dir),
+                                           _lexicon(spark, data_dir), RECOMMENDATIONS_PER_USER)
+
+
+def predict_user_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's latest review with the stars that a model trained without it predicts."""
+    return prediction.predict_latest_stars(_review(spark, data_dir), new_run_dir(spark, "star-model"))
+
+
+def nearest_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each restaurant, the ten nearest others, however their city is spelled."""
+    return places.nearest_places(curation.curate_restaurants(_business(spark, data_dir)), 10)
+
+
 # ------------------------------------------------------------ text, lexicon
 
 def _lexicon(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -378,6 +395,13 @@ def business_reach_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.business_reach_approx(_review(spark, data_dir))
 
 
+def reviewer_reach_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct reviewers per year of every city, state and in total, from daily sketches."""
+    out = new_run_dir(spark, "reviewer-sketches")
+    reach.add_reviewer_sketches(_review(spark, data_dir), _business(spark, data_dir), out)
+    return reach.reviewer_reach(spark, out)
+
+
 def top_terms_per_business(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word-cloud data: each business's ten most frequent review words."""
     return reports.top_terms_per_business(_review(spark, data_dir))
@@ -438,6 +462,38 @@ def infer_business_feed_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.read_json_inferred(spark, out)
 
 
+def load_review_days_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the review feed day by day, leaving out days with a malformed line; what became of each day."""
+    return jobs.load_review_days_job(spark, load(spark, data_dir, "review_feed"), new_run_dir(spark, "review-days"))
+
+
+def business_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each business listing with its period of validity."""
+    return history.business_history(_business(spark, data_dir), load(spark, data_dir, "business_feed"))
+
+
+def reviews_with_listing_of_their_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each review beside the business listing that was valid when it was written."""
+    return history.reviews_with_listing(_review(spark, data_dir), business_history(spark, data_dir))
+
+
+def score_feed_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How positive the text of each new review in the feed reads, by a model learned from stored reviews."""
+    model = new_run_dir(spark, "sentiment-model")
+    prediction.fit_sentiment(_review(spark, data_dir), model)
+    judged = materialize(feeds.validate_review_feed(load(spark, data_dir, "review_feed")), "judged-lines")
+    arrived = (judged.where("valid and text is not null")
+               .join(_review(spark, data_dir).select("review_id"), "review_id", "left_anti"))
+    return prediction.score_sentiment(model, arrived.select("line_no", "review_id", "stars", "text")).drop("text")
+
+
+def refresh_serving_from_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the web store must insert, update or delete once both feeds are applied."""
+    return jobs.refresh_serving_job(spark, _business(spark, data_dir), _review(spark, data_dir),
+                                    load(spark, data_dir, "business_feed"), load(spark, data_dir, "review_feed"),
+                                    _lexicon(spark, data_dir), RECOMMENDATIONS_PER_USER, new_run_dir(spark, "refresh"))
+
+
 # -------------------------------------------------------------- streaming
 
 STREAM_FILES = 4
@@ -500,3 +556,10 @@ def login_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame
     landing, work = _staged(spark, data_dir, "user_login", "login-stream")
     user_recs = serving.user_recommendations(_serving(spark, data_dir), load(spark, data_dir, "user_login"))
     return streams.login_recommendation_stream(spark, user_recs, landing, work)
+
+
+def login_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's spells of active use, from sign-ins and reviews as they stream in."""
+    logins, work = _staged(spark, data_dir, "user_login", "login-sessions")
+    reviews, _ = _staged(spark, data_dir, "review", "login-sessions-reviews")
+    return sessions.login_sessions_stream(spark, logins, reviews, work)
