@@ -17,7 +17,6 @@ word and every word once.
 
 from __future__ import annotations
 
-import functools
 from array import array
 from collections.abc import Iterable, Iterator
 from itertools import chain
@@ -31,6 +30,7 @@ from sentencepiece import SentencePieceProcessor
 
 from venuerec.llm.perfect_hash import PerfectHash, hash_segment
 from venuerec.llm.scratch import Scratch
+from venuerec.llm.worker_memory import keep
 from venuerec.llm.words import ByteLevelWords, WordMemo, text_batches
 
 SEGMENTS = 64
@@ -180,12 +180,6 @@ class PairCounts:
         return counts, best
 
 
-@functools.cache
-def _aligned_words(vocabulary: str, model: bytes) -> AlignedWords:
-    """One per worker process, so that the words of earlier tasks are known."""
-    return AlignedWords(vocabulary, model)
-
-
 def _spaced(texts: Iterable[pa.Scalar]) -> Iterator[str]:
     """Each text after a space, as both vocabularies see it; null and empty texts stay empty."""
     return (f" {text}" if text else "" for text in (scalar.as_py() for scalar in texts))
@@ -200,7 +194,7 @@ def _usable_texts(words: AlignedWords, numbers: np.ndarray, text_of: np.ndarray,
 def linked_pairs(texts: DataFrame, vocabulary: str, model: bytes) -> DataFrame:
     """(pair, documents): in how many texts a pair is linked, as partial sums of a bounded number of pairs each."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _aligned_words(vocabulary, model)
+        words = keep(("alignment", vocabulary, model), lambda: AlignedWords(vocabulary, model))
         words.use(None)
         span = len(words.a_bytes) * len(words.b_bytes)
         sums, waiting, size = (np.zeros(0, np.int64),) * 2, [], 0
@@ -285,7 +279,7 @@ def _with_counts(rows: DataFrame, table: PairCounts, vocabulary: str, model: byt
                        + [f"{name} bigint" for name in COUNTS] + ["groups string"])
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _aligned_words(vocabulary, model)
+        words = keep(("alignment", vocabulary, model), lambda: AlignedWords(vocabulary, model))
         words.use(shared.value)
         for batch in batches:
             at = 0

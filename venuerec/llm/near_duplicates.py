@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 
 from venuerec.llm.components import connected_components
 from venuerec.llm.scratch import Scratch
+from venuerec.llm.worker_memory import keep
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
@@ -46,7 +47,6 @@ SEED = 20240229
 WORD_CACHE = 400_000
 
 _UPPER_TO_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
-_word_hashes: dict[bytes, int] = {}
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -56,10 +56,10 @@ def _mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def _hash_word(word: bytes) -> int:
-    if len(_word_hashes) >= WORD_CACHE:
-        _word_hashes.clear()
-    value = _word_hashes[word] = xxhash.xxh3_64_intdigest(word)
+def _hash_word(word: bytes, known: dict[bytes, int]) -> int:
+    if len(known) >= WORD_CACHE:
+        known.clear()
+    value = known[word] = xxhash.xxh3_64_intdigest(word)
     return value
 
 
@@ -72,8 +72,8 @@ def shingle_hashes(text: str | None, words_per_shingle: int) -> np.ndarray:
     words = text.encode("utf-8", "surrogatepass").translate(_UPPER_TO_LOWER).split() if text else []
     if not words:
         return np.empty(0, np.uint64)
-    known = _word_hashes
-    hashes = np.array([known.get(w) or _hash_word(w) for w in words], np.uint64)
+    known = keep(("word hashes",), dict)
+    hashes = np.array([known.get(w) or _hash_word(w, known) for w in words], np.uint64)
     width = min(words_per_shingle, len(words))
     count = len(words) - width + 1
     shingles = np.full(count, width, np.uint64)

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from venuerec.llm.worker_memory import keep
+
 KINDS = ("email", "ip", "card", "phone")
 CARD_DIGITS, PHONE_DIGITS = (14, 19), (10, 15)
 
@@ -213,6 +215,7 @@ def personal_data(text: Column) -> Column:
     @F.arrow_udf("struct<plain:array<struct<kind:string,start:bigint,end:bigint>>,"
                  "all:array<struct<kind:string,start:bigint,end:bigint>>>")
     def find(texts: pa.Array) -> pa.Array:
+        keep(("personal data",), bool)
         found = [find_spans(t.as_py()) for t in texts]
         columns = [pa.array([[dict(zip(("kind", "start", "end"), s)) for s in row[i]] for row in found], spans)
                    for i in (0, 1)]

@@ -27,10 +27,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+
+from venuerec.llm.worker_memory import keep
 
 SPACE = "▁"
 DROPOUT = 0.1
-CACHED_CHARACTERS = 5_000_000  # of the segmentations that a worker remembers; a full cache starts anew
+CACHED_CHARACTERS = 10_000_000  # of the segmentations that a worker remembers; a full cache starts anew
 BATCH_CHARACTERS = 500_000
 LONGEST_KEPT = 22           # characters of words whose segmentations are remembered: at most 63 steps
 
@@ -51,25 +54,37 @@ def _steps_of(drops: int) -> list[int]:
     return [step for step in range(drops.bit_length()) if drops >> step & 1]
 
 
+def _piece_bytes(model: SentencePieceProcessor) -> list[bytes]:
+    """The bytes that each piece stands for; none for control pieces."""
+    out = []
+    for i in range(model.vocab_size()):
+        if model.is_byte(i):
+            out.append(bytes([int(model.id_to_piece(i)[3:5], 16)]))
+        else:
+            special = model.is_control(i) or model.is_unknown(i) or model.is_unused(i)
+            out.append(b"" if special else model.id_to_piece(i).replace(SPACE, " ").encode())
+    return out
+
+
+def _decoded(bytes_of: list[bytes], ids) -> str:
+    return b"".join(map(bytes_of.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+
+
 class PieceCodec:
     """Encoder and decoder for one BPE vocabulary in SentencePiece's model format."""
 
     def __init__(self, model_file: str, dropout: float = DROPOUT, seed: int = 0):
-        from sentencepiece import SentencePieceProcessor
-
         model = SentencePieceProcessor(model_file=model_file)
-        self.ids, self.rank, self.bytes_of = {}, {}, [b""] * model.vocab_size()
+        self.ids, self.rank, self.bytes_of = {}, {}, _piece_bytes(model)
         byte_ids = [0] * 256
         for i in range(model.vocab_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
                 byte_ids[int(piece[3:5], 16)] = i
-                self.bytes_of[i] = bytes([int(piece[3:5], 16)])
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 piece = piece.replace(SPACE, " ")
                 self.ids[piece] = i
                 self.rank[piece] = -model.get_score(i)
-                self.bytes_of[i] = piece.encode()
         if any(" " in piece.lstrip(" ") or "\n" in piece for piece in self.ids):
             raise ValueError("the vocabulary has pieces that cross a space or a line break")
         self.byte_ids, self.seed, self.dropout = byte_ids, seed, dropout
@@ -288,13 +303,12 @@ class PieceCodec:
 
     def decode(self, ids) -> str:
         """The text that the ids were made from."""
-        return b"".join(map(self.bytes_of.__getitem__, ids))[1:].decode("utf-8", "surrogatepass")
+        return _decoded(self.bytes_of, ids)
 
 
 @functools.cache
-def _codec(model_file: str, dropout: float, seed: int) -> PieceCodec:
-    """One codec per worker process, so that its caches last."""
-    return PieceCodec(model_file, dropout, seed)
+def _decoder(model_file: str) -> list[bytes]:
+    return _piece_bytes(SentencePieceProcessor(model_file=model_file))
 
 
 def encode_pieces(text: Column, model_file: str, dropout: float = DROPOUT, seed: int = 0,
@@ -307,7 +321,7 @@ def encode_pieces(text: Column, model_file: str, dropout: float = DROPOUT, seed:
     """
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        codec = _codec(model_file, dropout, seed)
+        codec = keep(("pieces", model_file, dropout, seed), lambda: PieceCodec(model_file, dropout, seed))
         packed, batch, first, size = [], [], 0, 0
         keys = keys.to_numpy(zero_copy_only=False)
         for text in texts:
@@ -321,14 +335,15 @@ def encode_pieces(text: Column, model_file: str, dropout: float = DROPOUT, seed:
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]), [None, pa.py_buffer(b"".join(packed))])
         return pa.ListArray.from_arrays(pa.array(ends), values, mask=texts.is_null())
 
-    return encode(text, F.xxhash64(F.lit(0) if key is None else key))
+    # Spark repeats a deterministic function wherever its result is used, such as in decoding.
+    return encode.asNondeterministic()(text, F.xxhash64(F.lit(0) if key is None else key))
 
 
 def decode_pieces(pieces: Column, model_file: str) -> Column:
     """The text behind each list of piece ids; null for a null list."""
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        codec = _codec(model_file, 0.0, 0)
-        return pa.array([codec.decode(ids.values.to_pylist()) if ids.is_valid else None for ids in lists], pa.string())
+        bytes_of = _decoder(model_file)
+        return pa.array([_decoded(bytes_of, ids.values.to_pylist()) if ids.is_valid else None for ids in lists], pa.string())
 
     return decode(pieces)

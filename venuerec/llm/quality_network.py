@@ -16,6 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from venuerec.llm.worker_memory import keep
+
 CHUNK_BYTES, CHUNK_STEP = 256, 250  # neighbours share as many bytes as a filter is wide
 FILTERS, WIDTH, HIDDEN = 16, 6, 12
 TRAINING_DOCUMENTS = 4_000  # the most labelled rows that the network is fitted on
@@ -149,6 +151,7 @@ def quality_score(network: QualityNetwork, text: Column) -> Column:
     """Score from 0 to 1 of a text column; higher means likelier good."""
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        keep(("quality",), bool)
         return pa.array([network.score(t.as_py()) for t in texts], pa.float64())
 
     return score(text)

@@ -13,7 +13,6 @@ file again without leaving a part of one.
 
 from __future__ import annotations
 
-import functools
 from bisect import bisect_left
 from collections.abc import Iterator
 
@@ -24,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
+from venuerec.llm.worker_memory import keep
 from venuerec.llm.words import ByteLevelWords, WordMemo, text_batches
 
 BLOCK_IDS = 1 << 16
@@ -48,12 +48,6 @@ def unpack_planes(planes: list[bytes]) -> np.ndarray:
     return np.stack([np.frombuffer(unpack(plane), np.uint8) for plane in planes], axis=1).reshape(-1).view("<u4")
 
 
-@functools.cache
-def _memo(vocabulary: str) -> WordMemo:
-    """One per worker process, so that the words of earlier tasks are known."""
-    return WordMemo(ByteLevelWords(vocabulary))
-
-
 class _Blocks:
     """Cuts a growing sequence of ids into blocks, each with the documents in it."""
 
@@ -105,7 +99,7 @@ def write_token_blocks(documents: DataFrame, path: str, vocabulary_file: str, id
     end = np.array([end_id], "<u4").tobytes()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo, blocks = _memo(vocabulary), None
+        memo, blocks = keep(("tokens", vocabulary), lambda: WordMemo(ByteLevelWords(vocabulary))), None
         for batch in batches:
             if blocks is None:
                 id_type = batch.schema.field("id").type
