@@ -33,14 +33,14 @@ from venuerec.llm.worker_memory import keep
 
 SPACE = "▁"
 DROPOUT = 0.1
-CACHED_CHARACTERS = 10_000_000  # of the segmentations that a worker remembers; a full cache starts anew
+CACHED_CHARACTERS = 3_000_000  # of the segmentations that a worker remembers; a full cache starts anew
 BATCH_CHARACTERS = 500_000
 LONGEST_KEPT = 22           # characters of words whose segmentations are remembered: at most 63 steps
 
 _SEGMENT = re.compile(r" *[^ \n]+|\n| +")
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _NEVER = np.iinfo(np.int32).max
-_SLOT_BITS = 21
+_SLOT_BITS = 20
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
