@@ -33,7 +33,9 @@ SHAPING = "p li h1 h2 h3 h4 h5 h6 blockquote pre dt dd tr td th tbody thead tabl
 VOID = "area base br col embed hr img input link meta param source track wbr"
 
 _HIDDEN, _INLINE, _SHAPING, _VOID, _IN_HEAD = (frozenset(x.split()) for x in (HIDDEN, INLINE, SHAPING, VOID, IN_HEAD))
-_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>""", re.S)
+# Quotes enclose a value only after an equals sign; a tag or comment that is never closed takes the rest of the page.
+_TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|"""
+                    r"""<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+"[^"]*+"|=\s*+'[^']*+'|[^>])*+)(?:>|\Z)""", re.S)
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _NAME_PART = re.compile(r"[a-z]+")
 _ENDS = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "noscript", "template", "iframe", "svg")}
