@@ -94,3 +94,9 @@ def test_sentiment_ranks_positive_reviews_higher(spark, sf001):
     assert len({r.line_no for r in rows}) == len(rows) and all(0 <= r.positive <= 1 for r in rows)
     good, other = ([r.positive for r in rows if (r.stars >= 4) == wanted] for wanted in (True, False))
     assert np.mean([(a > b) + (a == b) / 2 for a in good for b in other]) >= 0.7
+
+
+def test_recommendations_are_the_same_for_every_cap(spark, sf0001):
+    want = sorted(map(tuple, queries.recommend_top_k_home(spark, sf0001).collect()))
+    for cap in (1, 40):
+        assert sorted(map(tuple, queries.recommend_top_k_capped(spark, sf0001, cap).collect())) == want

@@ -26,6 +26,7 @@ from venuerec.streaming.micro_batches import stage_files
 from venuerec.sources.tables import load, load_lexicon
 
 RECOMMENDATIONS_PER_USER = 8
+HISTORY_ROWS_AT_ONCE = 1_000
 
 
 def _review(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +126,15 @@ def recommend_top_k_home(spark: SparkSession, data_dir: str) -> DataFrame:
                               RECOMMENDATIONS_PER_USER, out)
 
 
+def recommend_top_k_capped(spark: SparkSession, data_dir: str, cap: int = HISTORY_ROWS_AT_ONCE) -> DataFrame:
+    """The 8-per-user recommendations, with at most about ``cap`` rows of a long history joined in one task.
+
+    What exceeds the cap goes to further tasks, so the result is that of any other cap.
+    """
+    return cf.recommend_top_k_home(_review(spark, data_dir), _business(spark, data_dir), RECOMMENDATIONS_PER_USER,
+                                   hot_key_rows=cap).select("user_id", "business_id", "predicted_stars")
+
+
 def number_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 8-per-user recommendations numbered 1..N in a fixed order for bulk loading."""
     recs = cf.recommend_top_k_home(_review(spark, data_dir), _business(spark, data_dir),
