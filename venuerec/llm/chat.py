@@ -67,35 +67,51 @@ def _with_tree_key(messages: DataFrame) -> DataFrame:
     return messages.withColumn("tree", F.struct(F.col("tree").isNull().alias("unnamed"), F.col("tree").alias("name")))
 
 
-def root_to_leaf_paths(messages: DataFrame) -> DataFrame:
-    """(tree, leaf, message, above): each path's messages, ``above`` counting back from its last one.
-
-    ``messages`` has ``tree``, ``message`` and ``parent``; a null or unknown parent
-    makes a root.  Self-joins first double the reach of every message's upward
-    link, then extend the paths from the leaves by 1, 2, 4... messages, so the
-    number of joins grows with the logarithm of the longest path and no row holds
-    a whole path.  Replies caught in a loop have no root and belong to no path.
-    Messages with a null tree form one tree.
-    """
-    return _paths(_with_tree_key(messages)).withColumn("tree", F.col("tree.name"))
-
+def _reach_upwards(messages: DataFrame) -> list[DataFrame]:
+    """Tables of (tree, message, up, score, length), each reaching twice as far up as the one before.
 
-def _paths(messages: DataFrame) -> DataFrame:
+    ``up`` is the next message above those that ``score`` and ``length`` sum up, or null
+    if the last of them is a root.  In the last table only replies caught in a loop, which
+    have no root, still go up.
+    """
+    scratch = Scratch(messages.sparkSession, "reply-paths")
+    known = messages.select("tree", F.col("message").alias("up"), F.lit(True).alias("known"))
+    first = (messages.withColumnRenamed("parent", "up").join(known, ["tree", "up"], "left")
+             .select("tree", "message", F.when(F.col("known"), F.col("up")).alias("up"),
+                     F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("score"),
+                     F.lit(1).cast("bigint").alias("length")))
+    reach = [scratch.write(first)]
+    size = reach[0].count()
+    while 2 ** (len(reach) - 1) <= size and not reach[-1].where("up is not null").isEmpty():
+        last = reach[-1]
+        further = last.select("tree", F.col("message").alias("up"), F.col("up").alias("next"),
+                              F.col("score").alias("more"), F.col("length").alias("longer"))
+        joined = last.where("up is not null").join(further, ["tree", "up"]).select(
+            "tree", "message", F.col("next").alias("up"), F.col("score") + F.col("more"), F.col("length") + F.col("longer"))
+        reach.append(scratch.write(last.where("up is null").union(joined)))
+    return reach
+
+
+def _best_paths(messages: DataFrame, paths_per_tree: int) -> DataFrame:
+    """(tree, leaf, score, message, above): the messages of each tree's best paths, ``above`` counting from the leaf.
+
+    Self-joins double the reach of every message's upward link and sum up the scores on
+    the way, so that each leaf knows its path's score before any path is laid out.  The
+    chosen ones are then extended from their leaves by 1, 2, 4... messages.  The number of
+    joins grows with the logarithm of the longest path, and no row holds a whole path.
+    """
+    reach = _reach_upwards(messages)
+    answered = reach[0].select("tree", F.col("up").alias("message")).where("message is not null")
+    leaves = (reach[-1].where("up is null").join(answered, ["tree", "message"], "left_anti")
+              .withColumn("score", F.col("score") / F.col("length")))
+    best_first = W.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "message")
+    chosen = leaves.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= paths_per_tree)
     scratch = Scratch(messages.sparkSession, "reply-paths")
-    nodes = scratch.write(messages.select("tree", "message", "parent").dropDuplicates(["tree", "message"]))
-    known = nodes.select("tree", F.col("message").alias("parent"))
-    link = nodes.where("parent is not null").join(known, ["tree", "parent"], "left_semi")
-    links = [scratch.write(link.select("tree", "message", F.col("parent").alias("up")))]
-    size = nodes.count()
-    while not links[-1].isEmpty() and 2 ** (len(links) - 1) <= size:
-        further = links[-1].select("tree", F.col("message").alias("up"), F.col("up").alias("next"))
-        links.append(scratch.write(links[-1].join(further, ["tree", "up"]).select("tree", "message", F.col("next").alias("up"))))
-
-    leaves = nodes.join(links[0].select("tree", F.col("up").alias("message")), ["tree", "message"], "left_anti")
-    leaves = leaves.join(links[-1], ["tree", "message"], "left_anti")  # still going up: caught in a loop
-    paths = leaves.select("tree", F.col("message").alias("leaf"), "message", F.lit(0).cast("bigint").alias("above"))
-    for i, link in enumerate(links[:-1]):
-        further = paths.join(link, ["tree", "message"]).select("tree", "leaf", "up", F.col("above") + 2**i)
+    paths = scratch.write(chosen.select("tree", F.col("message").alias("leaf"), "score", "message",
+                                        F.lit(0).cast("bigint").alias("above")))
+    for i, links in enumerate(reach[:-1]):
+        further = (paths.join(links.where("up is not null").select("tree", "message", "up"), ["tree", "message"])
+                   .select("tree", "leaf", "score", "up", F.col("above") + 2**i))
         paths = scratch.write(paths.union(further))
     return paths
 
@@ -104,23 +120,20 @@ def format_reply_trees(messages: DataFrame, paths_per_tree: int = 1) -> DataFram
     """(tree, leaf, score, conversation, trained): the best paths of every tree, formatted.
 
     ``messages`` has ``tree``, ``message``, ``parent``, ``role``, ``text`` and
-    ``score``.  A path's score is the mean of its messages' scores, a null score
-    being 0; of equal paths the longer and then the earlier leaf comes first.  Null roles and
-    texts are empty, and of rows that repeat a message any one stands for it.
-    Messages with a null tree form one tree.
+    ``score``; other columns are left out.  A null or unknown parent makes a root,
+    and replies caught in a loop belong to no path.  A path's score is the mean of
+    its messages' scores, a null score being 0; of equal paths the longer and then
+    the earlier leaf comes first.  Null roles and texts are empty, and of rows that
+    repeat a message any one stands for it.  Messages with a null tree form one tree.
     ``trained`` lists the places of the assistant's texts in code points.
     """
     scratch = Scratch(messages.sparkSession, "reply-trees")
-    unique = scratch.write(_with_tree_key(messages).dropDuplicates(["tree", "message"]))
-    paths = _paths(unique)
-    scored = (paths.join(unique.select("tree", "message", "score"), ["tree", "message"]).groupBy("tree", "leaf")
-              .agg(F.avg(F.coalesce("score", F.lit(0.0))).alias("score"), F.count("*").alias("length")))
-    best_first = W.partitionBy("tree").orderBy(F.desc("score"), F.desc("length"), "leaf")
-    chosen = scored.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= paths_per_tree)
+    columns = ("tree", "message", "parent", "role", "text", "score")
+    unique = scratch.write(_with_tree_key(messages.select(*columns)).dropDuplicates(["tree", "message"]))
+    paths = _best_paths(unique.select("tree", "message", "parent", "score"), paths_per_tree)
     turn = F.struct((-F.col("above")).alias("at"), F.coalesce("role", F.lit("")).alias("role"),
                     F.coalesce("text", F.lit("")).alias("text"))
-    return (paths.join(chosen.select("tree", "leaf", "score"), ["tree", "leaf"])
-            .join(unique.select("tree", "message", "role", "text"), ["tree", "message"])
+    return (paths.join(unique.select("tree", "message", "role", "text"), ["tree", "message"])
             .groupBy("tree", "leaf", "score").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
             .withColumn("formatted", F.arrow_udf(_format, FORMATTED)("turns"))
             .select(F.col("tree.name").alias("tree"), "leaf", "score", "formatted.conversation", "formatted.trained"))
