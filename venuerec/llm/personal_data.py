@@ -14,6 +14,7 @@ import re
 import unicodedata
 from bisect import bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -57,9 +58,10 @@ ls lt lu lv ly ma mc md mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx mz na nc
 pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sk sl sm sn sr ss st su sv sx sy sz tc td tf
 tg th tj tk tl tm tn tr tt tv tw tz ua ug uk uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw"""
 _DOT, _NAME, _LABEL = rf"(?: dot |\.|{_DOT_IN_BRACKETS})", "[A-Za-z0-9_%+-]+", "[A-Za-z0-9-]+"
-_SPOKEN = re.compile(rf"(?<![A-Za-z0-9._%+-]){_NAME}(?:{_DOT}{_NAME})*"
-                     rf"(?:@{_LABEL}(?:{_DOT}{_LABEL})*{_DOT}[A-Za-z]{{2,}}"
-                     rf"| at {_LABEL}(?:{_DOT}{_LABEL})*{_DOT}(?:{'|'.join(TOP_DOMAINS.split())}))(?![A-Za-z0-9-])", re.I)
+# Names joined by dots, and the host if one follows; names without a host are passed over whole, in linear time.
+_SPOKEN = re.compile(rf"(?<![A-Za-z0-9._%+-]){_NAME}+(?:{_DOT}{_NAME}+)*+"
+                     rf"((?:@{_LABEL}(?:{_DOT}{_LABEL})*{_DOT}[A-Za-z]{{2,}}"
+                     rf"| at {_LABEL}(?:{_DOT}{_LABEL})*{_DOT}(?:{'|'.join(TOP_DOMAINS.split())}))(?![A-Za-z0-9-]))?", re.I)
 _SPOKEN_DOT = re.compile(rf" dot |{_DOT_IN_BRACKETS}", re.I)
 _SPOKEN_SIGN = re.compile(rf" at | dot |{_DOT_IN_BRACKETS}", re.I)
 _DOT_IN_NUMBER = re.compile(r"(?<=[0-9]) dot (?=[0-9])", re.I)
@@ -180,7 +182,7 @@ def deobfuscate(text: str) -> Rewritten:
     if _SPOKEN_DOT.search(now.text):
         # An address without any spoken dot is left alone: "look at example.com".
         now = now.replace([(m.start() + w.start(), m.start() + w.end(), "@" if w[0].lower() == " at " else ".")
-                           for m in _SPOKEN.finditer(now.text) if _SPOKEN_DOT.search(m[0])
+                           for m in _SPOKEN.finditer(now.text) if m[1] and _SPOKEN_DOT.search(m[0])
                            for w in _SPOKEN_SIGN.finditer(m[0])])
         for dot in (_BRACKETED_DOT, _DOT_IN_NUMBER):
             now = now.replace([(*m.span(), ".") for m in dot.finditer(now.text)])
@@ -203,8 +205,8 @@ def find_spans(text: str | None) -> tuple[list[Span], list[Span]]:
     if not rewritten.steps:
         return plain, plain
     added = [(kind, *rewritten.source(start, end)) for kind, start, end in plain_spans(rewritten.text)]
-    known = set(plain)
-    more = [s for s in added if s not in known and not any(start <= s[1] and s[2] <= end for _, start, end in plain)]
+    starts, ends = [start for _, start, _ in plain], list(accumulate((end for _, _, end in plain), max))
+    more = [s for s in added if not (before := bisect_right(starts, s[1])) or ends[before - 1] < s[2]]
     return plain, _sorted([*plain, *more])
 
 
