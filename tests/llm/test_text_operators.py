@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from venuerec.llm.page_samples import labelled_pages
 from venuerec.llm.page_text import leaf_blocks, main_text, train_block_field
 from venuerec.llm.personal_data import KINDS, find_spans, masked_text, personal_data, plain_spans
 from venuerec.llm.pieces import PieceCodec, decode_pieces, encode_pieces
-from venuerec.llm.quality_network import fit_quality_network, held_out, quality_score
+from venuerec.llm.quality_network import fit_quality_network, held_out, quality_score, train
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 TEXTS = ["", " ", "one", " two  spaces ", "line\n\nbreaks\tand tabs", "a▁b ▁", "naïve café ① \x00 end", "x" * 5000, "the same", "the same"]
@@ -108,6 +109,13 @@ def test_a_disguised_address_is_found_whole_around_a_plain_one(address):
     assert len(plain) == 1 and plain[0] in spans and ("email", 3, 3 + len(address)) in spans
 
 
+@pytest.mark.parametrize("part", ["a dot ", "a at b dot ", "one two ", "+1 ((", "x (dot) "])
+def test_time_grows_with_the_length_of_odd_texts(part):
+    start = time.process_time()
+    find_spans(part * 100_000)
+    assert time.process_time() - start < 30  # hours if every start were tried against the rest of the text
+
+
 def test_masking_keeps_the_rest_of_the_text(spark):
     rows = spark.createDataFrame([("mail a@b.de or c@d.org.",), (None,), ("",), ("none",)], "text string")
     out = rows.select(masked_text(F.col("text"), personal_data(F.col("text"))["all"]).alias("t")).collect()
@@ -170,3 +178,24 @@ def test_quality_network_on_held_out_documents(spark, sf001):
     assert np.mean([(r.score >= 0.7) == r.quality for r in rows]) > 0.9
     empty = spark.createDataFrame([(None,), ("",)], "text string").select(quality_score(network, F.col("text")).alias("s"))
     assert len({r.s for r in empty.collect()}) == 1
+
+
+def test_no_documents_need_no_labels(spark):
+    documents, labels = (spark.createDataFrame([], f"doc_id long, {c}") for c in ("text string", "quality int"))
+    network = fit_quality_network(documents, labels)
+    assert documents.select(quality_score(network, F.col("text"))).collect() == []
+    with pytest.raises(ValueError):
+        fit_quality_network(spark.createDataFrame([(1, "one")], "doc_id long, text string"), labels)
+
+
+def test_score_equals_plain_loops():
+    texts = ["", "Short.", "A longer text, étendu. " * 40]
+    network = train(texts * 4, [0, 1, 1] * 4, epochs=2)
+    for text in texts:
+        data, maxima = text.encode(), []
+        for at in range(0, max(1, len(data) - 6), 250):
+            chunk = data[at:at + 256].ljust(256, b"\0")
+            maxima.append([max(0, max(sum(network.filters[i, chunk[p + i], f] for i in range(6)) for p in range(251))
+                               + network.filter_bias[f]) for f in range(16)])
+        hidden = np.maximum(np.mean(maxima, axis=0) @ network.hidden + network.hidden_bias, 0)
+        assert abs(network.score(text) - 1 / (1 + np.exp(-(hidden @ network.out + network.out_bias)))) < 1e-5

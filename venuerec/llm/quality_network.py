@@ -21,7 +21,7 @@ from venuerec.llm.worker_memory import keep
 CHUNK_BYTES, CHUNK_STEP = 256, 250  # neighbours share as many bytes as a filter is wide
 FILTERS, WIDTH, HIDDEN = 16, 6, 12
 TRAINING_DOCUMENTS = 4_000  # the most labelled rows that the network is fitted on
-TRAINING_CHUNKS = 24        # chunks drawn from a longer training text, in each pass anew
+CHUNKS_AT_ONCE = 64
 EPOCHS = 14
 ACCEPT_SCORE = 0.7
 
@@ -45,6 +45,15 @@ class QualityNetwork:
             response += self.filters[i].take(chunks[:, i:i + steps], axis=0)
         return response
 
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Strongest response of each filter in each chunk, and its position there."""
+        best, places = [], []
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            response = self.responses(chunks[at:at + CHUNKS_AT_ONCE])
+            places.append(response.argmax(axis=1))
+            best.append(np.take_along_axis(response, places[-1][:, None, :], axis=1)[:, 0, :])
+        return np.maximum(np.concatenate(best) + self.filter_bias, 0), np.concatenate(places)
+
     def pool(self, chunks: np.ndarray) -> np.ndarray:
         """Strongest response of each filter in each chunk."""
         return np.maximum(self.responses(chunks).max(axis=1) + self.filter_bias, 0)
@@ -54,12 +63,12 @@ class QualityNetwork:
         hidden = np.maximum(pooled @ self.hidden + self.hidden_bias, 0)
         return 1 / (1 + np.exp(-np.clip(hidden @ self.out + self.out_bias, -30, 30)))
 
-    def score(self, text: str | None, block: int = 64) -> float:
+    def score(self, text: str | None) -> float:
         """Score of a whole text; a null text scores as an empty one."""
         chunks = text_chunks(text)
         total = np.zeros(FILTERS)
-        for at in range(0, len(chunks), block):
-            total += self.pool(chunks[at:at + block]).sum(axis=0)
+        for at in range(0, len(chunks), CHUNKS_AT_ONCE):
+            total += self.pool(chunks[at:at + CHUNKS_AT_ONCE]).sum(axis=0)
         return float(self.probability(total / len(chunks)))
 
 
@@ -74,12 +83,16 @@ def text_chunks(text: str | None) -> np.ndarray:
     return np.lib.stride_tricks.sliding_window_view(padded, CHUNK_BYTES)[::CHUNK_STEP]
 
 
+def _untrained(draw: np.random.Generator) -> QualityNetwork:
+    return QualityNetwork(draw.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS),
+                          draw.normal(0, 0.4, (FILTERS, HIDDEN)), np.zeros(HIDDEN),
+                          draw.normal(0, 0.4, HIDDEN), np.zeros(()))
+
+
 def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed: int = 5) -> QualityNetwork:
     """Fit the network by Adam on the cross entropy, both labels weighing the same in total."""
     draw = np.random.default_rng(seed)
-    network = QualityNetwork(draw.normal(0, 0.1, (WIDTH, 256, FILTERS)).astype(np.float32), np.zeros(FILTERS),
-                             draw.normal(0, 0.4, (FILTERS, HIDDEN)), np.zeros(HIDDEN),
-                             draw.normal(0, 0.4, HIDDEN), np.zeros(()))
+    network = _untrained(draw)
     chunks, label = [text_chunks(t) for t in texts], np.asarray(labels, float)
     weight = np.where(label == 1, 0.5 / max(label.mean(), 1e-9), 0.5 / max(1 - label.mean(), 1e-9))
     names = list(vars(network))
@@ -89,7 +102,7 @@ def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed
         rate = 0.01 * (1 - epoch / epochs) + 0.0005
         for batch in np.array_split(draw.permutation(len(chunks)), max(1, len(chunks) // 32)):
             step += 1
-            gradients = _gradients(network, [chunks[i] for i in batch], label[batch], weight[batch], draw)
+            gradients = _gradients(network, [chunks[i] for i in batch], label[batch], weight[batch])
             for k, g in zip(names, gradients):
                 first, second = moments[k]
                 first += 0.1 * (g - first)
@@ -99,16 +112,11 @@ def train(texts: list[str | None], labels: list[int], epochs: int = EPOCHS, seed
     return network
 
 
-def _gradients(network: QualityNetwork, documents, label, weight, draw) -> list[np.ndarray]:
+def _gradients(network: QualityNetwork, documents, label, weight) -> list[np.ndarray]:
     """Gradients of the weights, in the order of the network's fields."""
     pooled, seen = np.zeros((len(documents), FILTERS)), []
     for i, chunks in enumerate(documents):
-        if len(chunks) > TRAINING_CHUNKS:
-            chunks = chunks[draw.choice(len(chunks), TRAINING_CHUNKS, replace=False)]
-        response = network.responses(chunks)
-        at = response.argmax(axis=1)
-        best = np.take_along_axis(response, at[:, None, :], axis=1)[:, 0, :]
-        best = np.maximum(best + network.filter_bias, 0)
+        best, at = network.strongest(chunks)
         pooled[i] = best.mean(axis=0)
         seen.append((chunks, best, at))
     hidden = np.maximum(pooled @ network.hidden + network.hidden_bias, 0)
@@ -135,13 +143,16 @@ def fit_quality_network(documents: DataFrame, labels: DataFrame, id_column: str
     """Train on at most TRAINING_DOCUMENTS labelled rows that are not held out, picked by a hash of the id.
 
     Rows without an id or a label are left out.  Without any labelled row the
-    network stays untrained and its scores mean nothing, so that is an error.
+    network stays untrained and its scores mean nothing, so that is an error unless
+    there are no documents to score either.
     """
     marked = labels.select(F.col(id_column).alias("id"), F.col(label_column).alias("label"))
     picked = (marked.where(F.col("label").isin(0, 1) & F.col("id").isNotNull() & ~held_out(F.col("id")))
               .dropDuplicates(["id"]).orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS))
     rows = (documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
             .join(F.broadcast(picked), "id").dropDuplicates(["id"]).toPandas().sort_values("id"))
+    if rows.empty and documents.isEmpty():
+        return _untrained(np.random.default_rng(0))
     if rows.empty:
         raise ValueError("no labelled documents to train on")
     return train(rows["text"].tolist(), rows["label"].tolist())
