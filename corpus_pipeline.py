@@ -19,9 +19,15 @@ from venuerec.llm.scratch import Scratch
 from venuerec.sources.tables import load
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The same rows with a unique ``row``, written once so that it stays the same; ids can be null or repeat."""
-    return Scratch(spark, "numbered").write(docs.withColumn("row", F.monotonically_increasing_id()))
+def _numbered(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, str]:
+    """The same rows with a column of unique numbers, and that column's name.
+
+    Ids can be null or repeat.  The rows are written once so that the numbers stay the same.
+    """
+    name = "row"
+    while name in docs.columns:
+        name += "_"
+    return Scratch(spark, "numbered").write(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,11 +38,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: one with the smallest id, a null id coming last."""
-    numbered = _numbered(spark, docs)
-    groups = near_duplicate_groups(numbered, id_column="row").select("row", "component_id")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"]
-    kept = groups.join(numbered.select("row", "doc_id"), "row").groupBy("component_id").agg(first.alias("row"))
-    return numbered.join(kept, "row", "left_semi").select(docs.columns)
+    numbered, row = _numbered(spark, docs)
+    groups = near_duplicate_groups(numbered, id_column=row).select(row, "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))[row]
+    kept = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(first.alias(row))
+    return numbered.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,11 +52,14 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents so that the sources' words follow their weights; ``copy`` numbers the repeats."""
-    numbered = _numbered(spark, docs)
-    copies = mix_sources(numbered, carried=("row",)).where("copies > 0").select("row", "copies")
-    repeated = numbered.join(copies, "row").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.select(*docs.columns, "copy")
+    """Repeat or leave out documents so that the sources' words follow their weights.
+
+    ``copy`` numbers the repeats; it takes the place of a column of that name.
+    """
+    numbered, row = _numbered(spark, docs.drop("copy"))
+    mixed = mix_sources(numbered.select(F.col(row).alias("row"), "doc_id", "text", "source"), carried=("row",))
+    copies = mixed.where("copies > 0").select(F.col("row").alias(row), F.sequence(F.lit(1), "copies").alias("copy"))
+    return numbered.join(copies, row).withColumn("copy", F.explode("copy")).drop(row)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
