@@ -192,11 +192,16 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
 
 
 def recommend_from_matrices(ratings: DataFrame, co: DataFrame, business: DataFrame, k: int,
-                            hot: HotRatings | None = None) -> DataFrame:
-    """Top-k home-city recommendations from a given rating matrix and co-occurrence matrix."""
+                            hot: HotRatings | None = None, users: DataFrame | None = None) -> DataFrame:
+    """Top-k home-city recommendations from a given rating matrix and co-occurrence matrix.
+
+    Only the users of ``users`` (user_id, without repeats) are scored; all are when it is None.
+    """
     hot = hot or hot_ratings(ratings)
     locations = business_locations(business)
-    candidates = home_candidate_scores(ratings, co, row_totals(ratings, hot), home_location(ratings, locations, hot),
+    own = ratings if users is None else salted_join(ratings, users, ["user_id"], "user_id", hot.users,
+                                                    salt_from="business_id", how="left_semi")
+    candidates = home_candidate_scores(own, co, row_totals(ratings, hot), home_location(own, locations, hot),
                                        locations, hot)
     return top_k_recommendations(candidates, k)
 
@@ -225,9 +230,10 @@ def top_k_recommendations(candidates: DataFrame, k: int) -> DataFrame:
 
 
 def recommend_top_k_home(review: DataFrame, business: DataFrame, k: int = 8,
-                         hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS) -> DataFrame:
+                         hot_key_rows: int | None = DEFAULT_HOT_KEY_ROWS, users: DataFrame | None = None) -> DataFrame:
     """The k best unseen businesses in each user's home city, by item-based CF.
 
+    With ``users`` (user_id, without repeats), only these are scored, from everybody's reviews.
     The rating matrix feeds five later steps, so it is written once as a
     table under the checkpoint folder and read back.
     """
@@ -236,7 +242,7 @@ def recommend_top_k_home(review: DataFrame, business: DataFrame, k: int = 8,
             [], "user_id string, business_id string, predicted_stars double")
     ratings = materialize(rating_matrix(review), "rating-matrix")
     hot = hot_ratings(ratings, hot_key_rows)
-    return recommend_from_matrices(ratings, item_cooccurrence(ratings, hot), business, k, hot)
+    return recommend_from_matrices(ratings, item_cooccurrence(ratings, hot), business, k, hot, users)
 
 
 def similar_items(ratings: DataFrame, items: DataFrame, n: int = 10,

@@ -305,10 +305,17 @@ def city_top_rated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- serving
 
-def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
+def _serving_rows(spark: SparkSession, data_dir: str, users: DataFrame | None = None) -> DataFrame:
+    """Unnumbered serving rows of the given users, or of all."""
     business, review = _business(spark, data_dir), _review(spark, data_dir)
-    recs = cf.recommend_top_k_home(review, business, RECOMMENDATIONS_PER_USER)
-    return serving.serving_table(business, recs, _profiles(spark, data_dir))
+    recs = cf.recommend_top_k_home(review, business, RECOMMENDATIONS_PER_USER, users=users)
+    return serving.serving_rows(business, recs, _profiles(spark, data_dir))
+
+
+def _login_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first page of each user who signs in; nobody else is scored."""
+    users = serving.signed_in_users(load(spark, data_dir, "user_login"))
+    return serving.first_pages(_serving_rows(spark, data_dir, users))
 
 
 def serving_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,14 +334,13 @@ def serving_table_curated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_login_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """For users who sign in, their first 8 serving rows with name and address."""
-    return serving.user_recommendations(_serving(spark, data_dir), load(spark, data_dir, "user_login"))
+    return _login_recommendations(spark, data_dir)
 
 
 def cuisine_filtered_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each login's recommendations narrowed to the cuisines it chose."""
-    logins = load(spark, data_dir, "user_login")
-    user_recs = serving.user_recommendations(_serving(spark, data_dir), logins)
-    return serving.filter_cuisine(user_recs, logins, _business(spark, data_dir))
+    return serving.filter_cuisine(_login_recommendations(spark, data_dir), load(spark, data_dir, "user_login"),
+                                  _business(spark, data_dir))
 
 
 def aspect_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -564,7 +570,7 @@ def visitor_search_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def login_recommendation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sign-ins served once each with their user's recommendations as they stream in."""
     landing, work = _staged(spark, data_dir, "user_login", "login-stream")
-    user_recs = serving.user_recommendations(_serving(spark, data_dir), load(spark, data_dir, "user_login"))
+    user_recs = serving.first_pages(_serving_rows(spark, data_dir))
     return streams.login_recommendation_stream(spark, user_recs, landing, work)
 
 
