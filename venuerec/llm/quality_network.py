@@ -22,7 +22,7 @@ CHUNK_BYTES, CHUNK_STEP = 256, 250  # neighbours share as many bytes as a filter
 FILTERS, WIDTH, HIDDEN = 16, 6, 12
 TRAINING_DOCUMENTS = 4_000  # the most labelled rows that the network is fitted on
 CHUNKS_AT_ONCE = 64
-EPOCHS = 14
+EPOCHS = 7
 ACCEPT_SCORE = 0.7
 
 
