@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from venuerec.operators.ranking import dense_row_ids, top_k_per_group
 from venuerec.operators.score_blocks import block_scores
 from venuerec.operators.skew import DEFAULT_HOT_KEY_ROWS, hot_keys, salted_join
-from venuerec.session import materialize
+from venuerec.session import lookup_table, materialize
 
 
 def rating_inputs(review: DataFrame) -> DataFrame:
@@ -96,7 +96,8 @@ class Numbered:
 
 def numbered(ratings: DataFrame) -> Numbered:
     """Replace the business ids of a rating matrix by numbers in the same order, so ties rank the same."""
-    items = dense_row_ids(ratings.select("business_id").distinct(), [F.asc("business_id")], "number")
+    items = lookup_table(dense_row_ids(ratings.select("business_id").distinct(), [F.asc("business_id")], "number"),
+                         "business-numbers")
     return Numbered(materialize(Numbered(ratings, items).encode(ratings), "numbered-ratings"), items)
 
 
@@ -134,20 +135,30 @@ def row_totals(ratings: DataFrame, hot: HotRatings) -> DataFrame:
 def item_cooccurrence(ratings: DataFrame, hot: HotRatings) -> DataFrame:
     """C(a,b) for every ordered pair reviewed by a common user, diagonal included.
 
-    Users with very long histories are split: their rows on one side are
-    salted by business and the other side repeated once per salt, so no task
-    has to produce one user's whole quadratic pair set.
+    C(a,b) = C(b,a), so each pair is made and shuffled in one order only and
+    turned round after it has been summed.  Users with very long histories are
+    split: their rows on one side are salted by business and the other side
+    repeated once per salt, so no task has to produce one user's whole
+    quadratic pair set.
     """
     left = ratings.select("user_id", F.col("business_id").alias("item_a"), F.col("n").alias("n_a"))
     right = ratings.select("user_id", F.col("business_id").alias("item_b"), F.col("n").alias("n_b"))
-    pairs = salted_join(left, right, ["user_id"], "user_id", hot.users, salt_from="item_a")
-    return (pairs.groupBy("item_a", "item_b")
-            .agg(F.sum(F.col("n_a") * F.col("n_b")).alias("co_count")))
+    pairs = salted_join(left, right, ["user_id"], "user_id", hot.users, salt_from="item_a",
+                        also=F.col("item_a") <= F.col("item_b"))
+    return both_orders(pairs.groupBy("item_a", "item_b").agg(F.sum(F.col("n_a") * F.col("n_b")).alias("co_count")))
+
+
+def both_orders(pairs: DataFrame) -> DataFrame:
+    """Every (item_a, item_b, co_count), and again with the items exchanged where they differ."""
+    as_is = F.struct("item_a", "item_b")
+    turned = F.struct(F.col("item_b").alias("item_a"), F.col("item_a").alias("item_b"))
+    orders = F.when(F.col("item_a") == F.col("item_b"), F.array(as_is)).otherwise(F.array(as_is, turned))
+    return pairs.select(F.explode(orders).alias("p"), "co_count").select("p.item_a", "p.item_b", "co_count")
 
 
 def cooccurrence_weights(co: DataFrame, totals: DataFrame) -> DataFrame:
     """Row-normalised co-occurrence W(a,b) = C(a,b) / T(a)."""
-    return (co.join(totals, "item_a")
+    return (co.join(lookup_table(totals, "row-totals"), "item_a")
             .withColumn("weight", F.col("co_count").cast("double") / F.col("row_total").cast("double"))
             .select("item_a", "item_b", "co_count", "row_total", "weight"))
 
@@ -158,7 +169,8 @@ def predicted_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame) -> Da
         return F.least(F.col(count), F.lit(0)).alias("place")
 
     rated = ratings.select("user_id", F.col("business_id").alias("item_b"), "stars_sum", everywhere("n"))
-    edges = co.join(totals, "item_a").select("item_a", "item_b", "co_count", "row_total", everywhere("co_count"))
+    edges = (co.join(lookup_table(totals, "row-totals"), "item_a")
+             .select("item_a", "item_b", "co_count", "row_total", everywhere("co_count")))
     return block_scores(rated, edges, ratings.select("user_id", everywhere("n")).distinct(),
                         ratings.select("business_id", everywhere("n")).distinct(), ["place"], unseen=False)
 
@@ -199,8 +211,8 @@ def home_candidate_scores(ratings: DataFrame, co: DataFrame, totals: DataFrame,
     rated = (salted_join(ratings, homes.select("user_id", "city", "state"), ["user_id"], "user_id", hot.users,
                          salt_from="business_id")
              .select("user_id", F.col("business_id").alias("item_b"), "stars_sum", "city", "state"))
-    edges = (co.join(locations.withColumnRenamed("business_id", "item_a"), "item_a")
-             .join(totals, "item_a")
+    candidates = locations.withColumnRenamed("business_id", "item_a").join(totals, "item_a")
+    edges = (co.join(lookup_table(candidates, "candidates"), "item_a")
              .select("item_a", "item_b", "co_count", "row_total", "city", "state"))
     return block_scores(rated, edges, homes, locations, ["city", "state"], k)
 
@@ -230,11 +242,12 @@ def cooccurrence_change(before: DataFrame, after: DataFrame, hot: HotRatings) ->
     def pairs(m: DataFrame, sign: int) -> DataFrame:
         left = m.select("user_id", F.col("business_id").alias("item_a"), F.col("n").alias("n_a"))
         right = m.select("user_id", F.col("business_id").alias("item_b"), F.col("n").alias("n_b"))
-        joined = salted_join(left, right, ["user_id"], "user_id", hot.users, salt_from="item_a")
+        joined = salted_join(left, right, ["user_id"], "user_id", hot.users, salt_from="item_a",
+                             also=F.col("item_a") <= F.col("item_b"))
         return joined.select("item_a", "item_b", (F.lit(sign) * F.col("n_a") * F.col("n_b")).alias("d"))
-    return (pairs(after, 1).unionByName(pairs(before, -1))
-            .groupBy("item_a", "item_b").agg(F.sum("d").alias("co_count"))
-            .where(F.col("co_count") != 0))
+    return both_orders(pairs(after, 1).unionByName(pairs(before, -1))
+                       .groupBy("item_a", "item_b").agg(F.sum("d").alias("co_count"))
+                       .where(F.col("co_count") != 0))
 
 
 def top_k_recommendations(candidates: DataFrame, k: int) -> DataFrame:
