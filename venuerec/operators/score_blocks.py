@@ -19,7 +19,7 @@ from venuerec.session import materialize
 
 PAIRS_PER_TASK = 32_000_000
 # (users, businesses) of a block: when a few scores per user are kept, and when all are.
-TOP_BLOCK = (262_144, 512)
+TOP_BLOCK = (262_144, 2_048)
 FULL_BLOCK = (32_768, 128)
 # Scores held, and products made, at a time within a block.
 SCORES_AT_ONCE = 2_000_000
