@@ -242,8 +242,7 @@ def aspect_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each aspect mention paired with its nearest unused opinion word."""
-    symbols = aspects.review_symbols(_review(spark, data_dir), _lexicon(spark, data_dir))
-    return aspects.pair_opinions_from_symbols(symbols)
+    return aspects.pair_opinions(_review(spark, data_dir), _lexicon(spark, data_dir))
 
 
 def review_aspect_scores(spark: SparkSession, data_dir: str) -> DataFrame:
