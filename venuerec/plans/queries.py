@@ -259,7 +259,7 @@ def aspect_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_aspect_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles from curated restaurant reviews only, written as headerless CSV."""
     out = new_run_dir(spark, "restaurant-aspect-profiles")
-    reviews = curation.curate_restaurant_reviews(_business(spark, data_dir), _review(spark, data_dir))
+    reviews = curation.restaurant_deliveries(_business(spark, data_dir), _review(spark, data_dir))
     return jobs.aspect_profiles_job(spark, reviews, _lexicon(spark, data_dir), out)
 
 
@@ -379,8 +379,7 @@ def city_restaurant_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _restaurant_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles of restaurants only: a profile depends only on the business's own reviews."""
-    restaurants = curation.curate_restaurants(_business(spark, data_dir)).select("business_id")
-    reviews = _review(spark, data_dir).join(restaurants, "business_id", "left_semi")
+    reviews = curation.restaurant_deliveries(_business(spark, data_dir), _review(spark, data_dir))
     return aspects.aspect_profiles(reviews, _lexicon(spark, data_dir))
 
 
